@@ -50,7 +50,7 @@ def inject_anomalies(orders: DataFrame, category_baselines: DataFrame, rate_per_
                        when_kind(3, F.lit(DUPLICATE_AMOUNT_CENTS / 100.0), F.col("amount")))
     vendor = when_kind(1, F.concat(F.lit(UNKNOWN_VENDOR_PREFIX), number.cast("string")), F.col("vendor"))
     shift_days = F.lit(5) + h("day") % 2 - F.weekday(F.col("approved_at"))
-    approved = when_kind(2, F.timestampadd("DAY", shift_days, F.col("approved_at")), F.col("approved_at"))
+    approved = when_kind(2, F.col("approved_at") + F.make_dt_interval(days=shift_days), F.col("approved_at"))
     lag = when_kind(2, g % 3, when_kind(3, g % 2, when_kind(4, F.lit(200) + g % 521, F.col("approval_lag_hours"))))
     category = when_kind(3, F.lit(DUPLICATE_CATEGORY), F.col("category"))
     reason = F.element_at(F.array(*[F.lit(r) for r in ANOMALY_TYPES]), (kind + 1).cast("int"))

@@ -36,8 +36,15 @@ def fit_scaler(features: DataFrame, names=FEATURE_NAMES) -> DataFrame:
 
 
 def scaler_params(scaler: DataFrame) -> tuple[list[float], list[float]]:
+    means, scales, _ = scaler_fit(scaler)
+    return means, scales
+
+
+def scaler_fit(scaler: DataFrame) -> tuple[list[float], list[float], int]:
+    """Means, scales and the number of fitted rows of a fitted scaler table."""
     rows = sorted(collect_bounded(scaler, 64, "scaler"), key=lambda r: r["position"])
-    return [r["mean"] for r in rows], [r["scale"] for r in rows]
+    n = rows[0]["rows"] if rows else 0
+    return [r["mean"] for r in rows], [r["scale"] for r in rows], int(n or 0)
 
 
 def scaled_vector(means: list[float], scales: list[float], names=FEATURE_NAMES):
