@@ -54,7 +54,7 @@ def riskiest_orders_with_reasons(latest_predictions: DataFrame, explanations: Da
     The top-k is taken first, so only explanations of those orders are aggregated.
     """
     flagged = latest_predictions.filter(F.col("is_anomaly") == 1).select("order_id", "anomaly_score", "risk_level")
-    top = top_positions(flagged, [F.asc("anomaly_score"), F.asc("order_id")], limit, name="rank")
+    top = top_positions(flagged, [F.asc_nulls_last("anomaly_score"), F.asc("order_id")], limit, name="rank")
     ids = top.select("order_id")
     wanted = explanations.join(F.broadcast(ids), "order_id", "left_semi")
     best = latest_explanation(wanted)

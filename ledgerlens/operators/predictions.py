@@ -85,9 +85,10 @@ def _micros(ts):
 
 def latest_key():
     """Ordering for "latest prediction": greatest timestamp, then smallest score with null
-    scores last, then the remaining columns so that the choice is deterministic."""
+    scores last, then flag and level (nulls last) so that the choice is deterministic."""
     return F.struct(-_micros("timestamp"), F.col("anomaly_score").isNull(), F.col("anomaly_score"),
-                    F.col("is_anomaly"), F.col("risk_level"))
+                    F.col("is_anomaly").isNull(), F.col("is_anomaly"), F.col("risk_level").isNull(),
+                    F.col("risk_level"))
 
 
 def merge_prediction_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:

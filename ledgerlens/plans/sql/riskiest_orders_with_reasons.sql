@@ -11,7 +11,7 @@ latest AS (
 top AS (
   SELECT * FROM (
     SELECT order_id, anomaly_score, risk_level,
-           CAST(row_number() OVER (ORDER BY anomaly_score, order_id) AS INTEGER) AS rank
+           CAST(row_number() OVER (ORDER BY anomaly_score NULLS LAST, order_id) AS INTEGER) AS rank
     FROM latest WHERE is_anomaly = 1) x
   WHERE rank <= 100),
 ex AS (

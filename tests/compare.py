@@ -43,17 +43,17 @@ def _key(row):
     return tuple((x is None, str(type(x).__name__) if x is not None else "", repr(x) if not isinstance(x, float) else round(x, 6)) for x in row)
 
 
-def _close(a, b, rel=1e-9):
+def _close(a, b, rel=1e-9, abs_tol=1e-9):
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
     return a == b
 
 
-def compare_rows(spark_rows, ref_rows, rel=1e-9):
+def compare_rows(spark_rows, ref_rows, rel=1e-9, abs_tol=1e-9):
     """Returns a list of mismatch descriptions (empty when the multisets agree)."""
     left = sorted((_norm(tuple(r)) for r in spark_rows), key=_key)
     right = sorted((_norm(tuple(r)) for r in ref_rows), key=_key)
@@ -61,7 +61,7 @@ def compare_rows(spark_rows, ref_rows, rel=1e-9):
     if len(left) != len(right):
         problems.append(f"row count {len(left)} != {len(right)}")
     for a, b in zip(left, right):
-        if not _close(a, b, rel):
+        if not _close(a, b, rel, abs_tol):
             problems.append(f"{a} != {b}")
             if len(problems) > 5:
                 break
