@@ -135,10 +135,10 @@ def training_features(orders: DataFrame, stats: FeatureStats | None = None) -> D
     stats = stats or fit_feature_stats(orders)
     base = orders.select("order_id", "vendor", "department", "category", "amount", "approved_at",
                          "approval_lag_hours", "department_risk_score", "is_anomaly")
+    df = vendor_frequency(base)
     means = F.broadcast(stats.category_means_frame(spark).withColumnRenamed("category", "__cat"))
-    df = base.join(means, base["category"] == means["__cat"], "left").drop("__cat")
+    df = df.join(means, df["category"] == means["__cat"], "left").drop("__cat")
     df = df.withColumn("amount_to_category_ratio", F.try_divide(F.col("amount"), F.col("mean_amount")))
-    df = vendor_frequency(df)
     df = df.withColumn("approved_on_weekend", weekend_flag(_timestamp(df, "approved_at")))
     df = encode_labels(df, "department", stats.vocabulary.get("department", []), "dept_encoded")
     df = encode_labels(df, "category", stats.vocabulary.get("category", []), "cat_encoded")
@@ -159,7 +159,8 @@ def feature_vector(df: DataFrame, names=FEATURE_NAMES):
 # ---------------------------------------------------------------- serving features
 
 def request_features(valid: DataFrame, vocabulary: dict[str, list[str]], department_risk: DataFrame,
-                     baselines: DataFrame, vendor_counts: DataFrame | None = None) -> DataFrame:
+                     baselines: DataFrame, vendor_counts: DataFrame | None = None,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Serving features for valid requests.
 
     ``baselines`` has (category, baseline); an unknown category or null baseline divides by
@@ -167,7 +168,7 @@ def request_features(valid: DataFrame, vocabulary: dict[str, list[str]], departm
     Unseen labels get code 0.  When ``vendor_counts`` (vendor, vendor_count) is given, a
     request that did not state its vendor frequency takes the vendor's count (0 if the
     vendor is unknown) instead of the default of 10; the column ``vendor_frequency_given``
-    says which requests stated one.
+    says which requests stated one.  Columns named in ``keep`` pass through.
     """
     risk = bounded_broadcast(department_risk.select(
         F.col("department").alias("__dept"), F.col("risk_score").alias("__risk")), what="department risk")
@@ -188,4 +189,4 @@ def request_features(valid: DataFrame, vocabulary: dict[str, list[str]], departm
     df = df.withColumn("vendor_is_rare", rare_flag(F.col("vendor_frequency")))
     df = encode_labels(df, "department", vocabulary.get("department", []), "dept_encoded")
     df = encode_labels(df, "category", vocabulary.get("category", []), "cat_encoded")
-    return df.select("request_id", "order_id", *[feature_column(n) for n in FEATURE_NAMES])
+    return df.select("request_id", "order_id", *[feature_column(n) for n in FEATURE_NAMES], *keep)
