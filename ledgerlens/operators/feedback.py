@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import FEEDBACK_LABELS
 from ..sources.files import path_exists
+from ..sources.logs import read_feedback_log
 from .ordering import global_positions
 from .predictions import _micros
 
@@ -59,7 +60,7 @@ def feedback_backlog(spark: SparkSession, log_path: str) -> DataFrame:
     schema = "status string, feedback_count bigint"
     if not path_exists(spark, log_path):
         return spark.createDataFrame([("no feedback yet", 0)], schema)
-    log = spark.read.parquet(log_path)
+    log = read_feedback_log(spark, log_path)
     return log.agg(F.lit("retraining scheduled").alias("status"),
                    F.count(F.lit(1)).alias("feedback_count"))
 

@@ -4,9 +4,9 @@ under a folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..schemas import REASONS
+from ..schemas import PREDICTION_RESULT
+from ..sources.files import path_exists
 from ..session import workspace
 from ..sources import logs
 from ..sources.tables import read_table
@@ -39,6 +39,7 @@ def score_request_stream(spark: SparkSession, base: str) -> DataFrame:
     run_request_scoring(spark, model, base, read_table(spark, base, "department_risk"),
                         read_table(spark, base, "category_baselines"), f"{ws}/predictions", f"{ws}/results",
                         f"{ws}/rejects", f"{ws}/checkpoint", glob="order_requests.parquet")
-    results = spark.read.parquet(f"{ws}/results")
-    return results.select("order_id", "is_anomaly", "anomaly_score", "risk_level",
-                          F.col("shap_reasons").cast(REASONS).alias("shap_reasons"), "timestamp")
+    if not path_exists(spark, f"{ws}/results"):
+        return spark.createDataFrame([], PREDICTION_RESULT)
+    results = spark.read.schema(PREDICTION_RESULT).parquet(f"{ws}/results")
+    return results.select(*[f.name for f in PREDICTION_RESULT.fields])

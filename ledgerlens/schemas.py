@@ -127,6 +127,15 @@ REASON = T.StructType([
 ])
 REASONS = T.ArrayType(REASON)
 
+PREDICTION_RESULT = T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("is_anomaly", T.IntegerType()),
+    T.StructField("anomaly_score", T.DoubleType()),
+    T.StructField("risk_level", T.StringType()),
+    T.StructField("shap_reasons", REASONS),
+    T.StructField("timestamp", T.TimestampNTZType()),
+])
+
 FOREST_NODES = T.StructType([
     T.StructField("tree_id", T.IntegerType()),
     T.StructField("node_id", T.IntegerType()),

@@ -66,3 +66,15 @@ def test_feedback_validation_and_current_verdict(spark):
     assert set(current) == {"PO-1", " PO-2", ""}
     assert dict(rejected.groupBy("reject_reason").count().collect()) == {
         "invalid label": 2, "missing order_id": 1, "missing label": 1}
+
+
+def test_empty_batches_leave_a_readable_log(spark, scratch):
+    from ledgerlens.operators.feedback import feedback_backlog
+    from ledgerlens.schemas import FEEDBACK
+    path = f"{scratch}/feedback"
+    assert feedback_backlog(spark, path).first()["status"] == "no feedback yet"
+    assert logs.append_feedback(spark.createDataFrame([], FEEDBACK), path, "b1")
+    assert not logs.append_feedback(spark.createDataFrame([], FEEDBACK), path, "b1")
+    assert logs.read_feedback_log(spark, path).count() == 0
+    row = feedback_backlog(spark, path).first()
+    assert (row["status"], row["feedback_count"]) == ("retraining scheduled", 0)
