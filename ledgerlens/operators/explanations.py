@@ -25,6 +25,13 @@ def global_importance(explanations: DataFrame, names=FEATURE_NAMES) -> DataFrame
     return long.withColumn("rank", rank.cast("int"))
 
 
+def rank_importance(importance: DataFrame, ascending: bool = False) -> DataFrame:
+    """Order (feature, importance) rows: most important first for a report, least
+    important first for a horizontal bar chart; ties by feature name."""
+    order = F.asc("importance") if ascending else F.desc("importance")
+    return importance.orderBy(order, F.asc("feature"))
+
+
 def importance_map(explanations: DataFrame, run_id_col: str = "run_id") -> DataFrame:
     """One row: feature -> importance for the greatest run with attributions (empty map
     when there is none)."""

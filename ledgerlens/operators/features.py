@@ -131,14 +131,10 @@ def training_features(orders: DataFrame, stats: FeatureStats | None = None) -> D
     Columns: order_id, the nine features, is_anomaly.  A feature whose input is null or
     unparseable is null; the other features of the row are still computed.
     """
-    spark = orders.sparkSession
     stats = stats or fit_feature_stats(orders)
     base = orders.select("order_id", "vendor", "department", "category", "amount", "approved_at",
                          "approval_lag_hours", "department_risk_score", "is_anomaly")
-    df = vendor_frequency(base)
-    means = F.broadcast(stats.category_means_frame(spark).withColumnRenamed("category", "__cat"))
-    df = df.join(means, df["category"] == means["__cat"], "left").drop("__cat")
-    df = df.withColumn("amount_to_category_ratio", F.try_divide(F.col("amount"), F.col("mean_amount")))
+    df = category_ratio(vendor_frequency(base), stats)
     df = df.withColumn("approved_on_weekend", weekend_flag(_timestamp(df, "approved_at")))
     df = encode_labels(df, "department", stats.vocabulary.get("department", []), "dept_encoded")
     df = encode_labels(df, "category", stats.vocabulary.get("category", []), "cat_encoded")
@@ -156,24 +152,51 @@ def feature_vector(df: DataFrame, names=FEATURE_NAMES):
     return F.array(*[F.col(n).cast("double") for n in names])
 
 
+# ---------------------------------------------------------------- lookup operators
+
+def department_risk(df: DataFrame, lookup: DataFrame, default: float = DEFAULT_DEPARTMENT_RISK,
+                    out_col: str = "department_risk_score") -> DataFrame:
+    """Attach the fixed risk weight of each row's exact department from ``lookup``
+    (department, risk_score); an unknown or null department gets ``default``."""
+    risk = bounded_broadcast(lookup.select(F.col("department").alias("__dept"), F.col("risk_score").alias("__risk")),
+                             what="department risk")
+    joined = df.join(risk, df["department"] == risk["__dept"], "left")
+    return joined.withColumn(out_col, F.coalesce(F.col("__risk"), F.lit(default))).drop("__dept", "__risk")
+
+
+def baseline_ratio(df: DataFrame, lookup: DataFrame, default: float = DEFAULT_CATEGORY_BASELINE,
+                   out_col: str = "amount_to_category_ratio") -> DataFrame:
+    """Divide each amount by its exact category's baseline from ``lookup`` (category,
+    baseline); an unknown category or null baseline divides by ``default``."""
+    base = bounded_broadcast(lookup.select(F.col("category").alias("__cat"), F.col("baseline").alias("__base")),
+                             what="category baselines")
+    joined = df.join(base, df["category"] == base["__cat"], "left")
+    ratio = F.try_divide(F.col("amount"), F.coalesce(F.col("__base"), F.lit(default)))
+    return joined.withColumn(out_col, ratio).drop("__cat", "__base")
+
+
+def category_ratio(df: DataFrame, stats: FeatureStats, out_col: str = "amount_to_category_ratio") -> DataFrame:
+    """Divide each amount by the whole-table mean amount of its exact category (the row,
+    repeats and anomalies included in the mean); null when the mean is null or zero."""
+    means = F.broadcast(stats.category_means_frame(df.sparkSession).withColumnRenamed("category", "__cat"))
+    joined = df.join(means, df["category"] == means["__cat"], "left").drop("__cat")
+    return joined.withColumn(out_col, F.try_divide(F.col("amount"), F.col("mean_amount"))).drop("mean_amount")
+
+
 # ---------------------------------------------------------------- serving features
 
-def request_features(valid: DataFrame, vocabulary: dict[str, list[str]], department_risk: DataFrame,
+def request_features(valid: DataFrame, vocabulary: dict[str, list[str]], risk_lookup: DataFrame,
                      baselines: DataFrame, vendor_counts: DataFrame | None = None,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Serving features for valid requests.
 
     ``baselines`` has (category, baseline); an unknown category or null baseline divides by
-    10000.  ``department_risk`` has (department, risk_score); unknown departments get 0.3.
+    10000.  ``risk_lookup`` has (department, risk_score); unknown departments get 0.3.
     Unseen labels get code 0.  When ``vendor_counts`` (vendor, vendor_count) is given, a
     request that did not state its vendor frequency takes the vendor's count (0 if the
     vendor is unknown) instead of the default of 10; the column ``vendor_frequency_given``
     says which requests stated one.  Columns named in ``keep`` pass through.
     """
-    risk = bounded_broadcast(department_risk.select(
-        F.col("department").alias("__dept"), F.col("risk_score").alias("__risk")), what="department risk")
-    base = bounded_broadcast(baselines.select(
-        F.col("category").alias("__cat"), F.col("baseline").alias("__baseline")), what="category baselines")
     df = valid
     if vendor_counts is not None:
         df = split_lookup_join(df, vendor_counts.select("vendor", "vendor_count"), "vendor",
@@ -181,11 +204,8 @@ def request_features(valid: DataFrame, vocabulary: dict[str, list[str]], departm
         df = df.withColumn("vendor_frequency", F.when(
             F.col("vendor_frequency_given"), F.col("vendor_frequency")).otherwise(
             F.coalesce(F.col("vendor_count"), F.lit(0)).cast("bigint")))
-    df = df.join(base, df["category"] == base["__cat"], "left")
-    df = df.withColumn("amount_to_category_ratio", F.try_divide(
-        F.col("amount"), F.coalesce(F.col("__baseline"), F.lit(DEFAULT_CATEGORY_BASELINE))))
-    df = df.join(risk, df["department"] == risk["__dept"], "left")
-    df = df.withColumn("department_risk_score", F.coalesce(F.col("__risk"), F.lit(DEFAULT_DEPARTMENT_RISK)))
+    df = baseline_ratio(df, baselines)
+    df = department_risk(df, risk_lookup)
     df = df.withColumn("vendor_is_rare", rare_flag(F.col("vendor_frequency")))
     df = encode_labels(df, "department", vocabulary.get("department", []), "dept_encoded")
     df = encode_labels(df, "category", vocabulary.get("category", []), "cat_encoded")
