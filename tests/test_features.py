@@ -70,3 +70,21 @@ def test_injection_is_deterministic_and_labels_rows(spark):
     assert labelled.filter("anomaly_reason = 'unknown_vendor' AND vendor NOT LIKE 'UNKNOWN_VENDOR_%'").count() == 0
     inflated = labelled.filter("anomaly_reason = 'inflated_amount'")
     assert inflated.filter("amount < 60000 OR amount > 150000").count() == 0
+
+
+def test_lookup_operators_fall_back_to_defaults(spark):
+    from ledgerlens.operators.features import baseline_ratio, department_risk
+    rows = spark.createDataFrame([("IT", "Software", 7750.0), ("it", "Catering", 5000.0), (None, None, None)],
+                                 "department string, category string, amount double")
+    risk = spark.createDataFrame([("IT", 0.3)], "department string, risk_score double")
+    base = spark.createDataFrame([("Software", 7750.0)], "category string, baseline double")
+    got = department_risk(baseline_ratio(rows, base), risk).collect()
+    assert [(r["amount_to_category_ratio"], r["department_risk_score"]) for r in got] == [
+        (1.0, 0.3), (0.5, 0.3), (None, 0.3)]
+
+
+def test_rank_importance(spark):
+    from ledgerlens.operators.explanations import rank_importance
+    imp = spark.createDataFrame([("b", 0.2), ("a", 0.2), ("c", 0.5)], "feature string, importance double")
+    assert [r["feature"] for r in rank_importance(imp).collect()] == ["c", "a", "b"]
+    assert [r["feature"] for r in rank_importance(imp, ascending=True).collect()] == ["a", "b", "c"]
