@@ -49,8 +49,10 @@ def scaler_fit(scaler: DataFrame) -> tuple[list[float], list[float], int]:
 
 def scaled_vector(means: list[float], scales: list[float], names=FEATURE_NAMES):
     """``array<double>`` of standardised features; null when any feature is null."""
-    elems = [(F.col(n).cast("double") - F.lit(float(m))) / F.lit(float(s))
-             for n, m, s in zip(names, means, scales)]
+    def lit(value):
+        return F.lit(None).cast("double") if value is None else F.lit(float(value))
+
+    elems = [(F.col(n).cast("double") - lit(m)) / lit(s) for n, m, s in zip(names, means, scales)]
     cond = F.lit(True)
     for n in names:
         cond = cond & F.col(n).isNotNull()
