@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import strict_timestamp, weekend_flag
 from .lookups import collect_bounded
 
 
@@ -86,3 +87,18 @@ def first_labelled_anomaly(orders: DataFrame) -> DataFrame:
             .select("order_id", "anomaly_reason", number.alias("__n"))
             .orderBy(F.asc_nulls_last("__n"), "order_id", F.asc_nulls_last("anomaly_reason"))
             .limit(1).select("order_id", "anomaly_reason"))
+
+
+def approver_activity_summary(orders: DataFrame) -> DataFrame:
+    """Per exact non-null approver: orders approved, labelled anomalies and their rate,
+    approvals that fall on a weekend (strictly parsed approval time) and the mean
+    approval lag in hours.  Approval behaviour is where weekend and lag anomalies show."""
+    weekend = weekend_flag(strict_timestamp(F.col("approved_at")))
+    agg = (orders.filter(F.col("approver").isNotNull()).groupBy("approver")
+           .agg(F.count(F.lit(1)).alias("orders"),
+                F.coalesce(F.sum("is_anomaly"), F.lit(0)).cast("bigint").alias("labelled_anomalies"),
+                F.count_if(weekend == 1).alias("weekend_approvals"),
+                F.avg("approval_lag_hours").alias("mean_approval_lag_hours")))
+    return agg.select("approver", "orders", "labelled_anomalies",
+                      (F.col("labelled_anomalies") / F.col("orders")).alias("anomaly_rate"),
+                      "weekend_approvals", "mean_approval_lag_hours")

@@ -39,6 +39,11 @@ def vendor_anomaly_summary(spark: SparkSession, base: str) -> DataFrame:
     return overview.vendor_anomaly_summary(_orders(spark, base))
 
 
+def approver_activity_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, labelled anomalies, weekend approvals and mean lag per approver."""
+    return overview.approver_activity_summary(_orders(spark, base))
+
+
 def first_labelled_anomaly(spark: SparkSession, base: str) -> DataFrame:
     """The labelled anomaly with the smallest order number, with its reason."""
     return overview.first_labelled_anomaly(_orders(spark, base))
