@@ -78,3 +78,15 @@ def test_empty_batches_leave_a_readable_log(spark, scratch):
     assert logs.read_feedback_log(spark, path).count() == 0
     row = feedback_backlog(spark, path).first()
     assert (row["status"], row["feedback_count"]) == ("retraining scheduled", 0)
+
+
+def test_interrupted_append_is_not_repeated(spark, scratch):
+    from ledgerlens.sources.files import write_text
+    path = f"{scratch}/log"
+    batch = _preds(spark)
+    # An attempt that wrote its rows but stopped before its commit marker.
+    write_text(spark, f"{path}/_pending/b1", "b1")
+    batch.withColumn("batch_id", F.lit("b1")).withColumn("day", F.to_date("timestamp")) \
+        .write.mode("append").partitionBy("day").parquet(path)
+    assert not logs.append_predictions(batch, path, "b1")
+    assert logs.read_predictions_log(spark, path).count() == 6
