@@ -53,3 +53,46 @@ def test_feedback_stream_equals_batch(spark, scratch):
     got = sorted(map(tuple, logs.read_feedback_log(spark, log).collect()), key=repr)
     assert got == sorted(map(tuple, valid.collect()), key=repr)
     assert spark.read.parquet(quarantine).count() == rejected.count()
+
+
+def test_request_stream_equals_batch_scoring_after_restart(spark, scratch):
+    import json
+
+    from ledgerlens.operators.requests import parse_order_requests, valid_requests
+    from ledgerlens.plans import detector
+    from ledgerlens.plans.modeling import score_requests
+    from ledgerlens.schemas import ORDER_REQUESTS, RAW_ORDERS
+    from ledgerlens.streaming.request_scoring import run_request_scoring
+
+    # Orders and requests made up for the test.
+    orders = [(f"PO-{i:06d}", f"V{i % 7}", ["IT", "HR", "Legal"][i % 3], ["Software", "Travel"][i % 2],
+               100.0 + 37 * (i % 11), "2025-01-01 00:00:00", f"2025-01-{1 + i % 28:02d} 10:00:00", "A",
+               4 + i % 30, 0.3, 0, "none") for i in range(80)]
+    run = detector.train(spark.createDataFrame(orders, RAW_ORDERS), n_trees=5)
+    bodies = [json.dumps({"order_id": f"PO-{i:06d}", "vendor": "V1", "department": "IT", "category": "Software",
+                          "amount": 50.0 * i, "approval_lag_hours": i % 40, "approved_on_weekend": i % 2})
+              for i in range(30)] + ['{"order_id": "PO-9"', None]
+    requests = spark.createDataFrame([(i, T0 + dt.timedelta(minutes=i), "api", b) for i, b in enumerate(bodies)],
+                                     ORDER_REQUESTS)
+    risk = spark.createDataFrame([("IT", 0.3)], "department string, risk_score double")
+    base = spark.createDataFrame([("Software", 500.0, 15000.0, 7750.0)],
+                                 "category string, low_amount double, high_amount double, baseline_amount double")
+    src = f"{scratch}/src"
+    requests.filter("request_id < 15").coalesce(1).write.parquet(f"{src}/a")
+    out = {k: f"{scratch}/{k}" for k in ("log", "results", "rejects", "ck")}
+
+    def run_stream():
+        run_request_scoring(spark, run.model, f"{src}/*", risk, base, out["log"], out["results"], out["rejects"],
+                            out["ck"], max_files_per_trigger=1)
+
+    run_stream()
+    requests.filter("request_id >= 15").coalesce(1).write.parquet(f"{src}/b")
+    run_stream()
+    run_stream()
+    batch = score_requests(spark, run.model, valid_requests(parse_order_requests(requests)), risk, base)
+    expected = sorted((r["order_id"], r["predicted_anomaly"], r["anomaly_score"]) for r in batch.collect())
+    logged = sorted((r["order_id"], r["is_anomaly"], r["anomaly_score"])
+                    for r in logs.read_predictions_log(spark, out["log"]).collect())
+    assert logged == expected and len(logged) == 30
+    assert spark.read.parquet(out["results"]).count() == 30
+    assert spark.read.parquet(out["rejects"]).count() == 2
