@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import requests
 from ..operators.lookups import bounded_broadcast
 from ..schemas import ORDER_REQUESTS
+from ..session import spread_small_input
 from ..sources import logs
 from . import file_stream, run_until_caught_up
 
@@ -28,7 +29,7 @@ def run_request_scoring(spark: SparkSession, model, source: str, department_risk
     parsed = requests.parse_order_requests(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread_small_input(batch).persist()
         valid = requests.valid_requests(batch)
         scored = score_requests(spark, model, valid, department_risk, category_baselines)
         scored = scored.withColumn("timestamp", F.col("received_at")).persist()
