@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, workspace
 from ..sources.tables import table_path
 
 BROADCAST_ROWS = 200_000
@@ -22,6 +22,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new table in the shared checkpoint folder.  Unlike :func:`cut`
+    this runs a last Python step once only, and later reads take just the columns they need."""
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df``, already computed, marked for broadcast if it has at most ``max_rows`` rows of a
     few numbers each; a larger one takes an ordinary shuffled join."""

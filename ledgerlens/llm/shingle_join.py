@@ -7,7 +7,8 @@ passages that many documents hold seldom make candidates.
 * Equal sets are one class, and classes with the same prefix and size are one group.
 * Groups meet where they share a shingle of their prefixes; sizes and places of that shingle
   rule out most pairs.  Only pairs of classes in surviving pairs of groups are verified.
-* First every group meets one leader, the smallest group it shares most prefix shingles with.
+* First every group meets one leader: of the first groups that hold each of its prefix
+  shingles, the one it shares most with.
   What that links is one component, and from then on only pairs of different components are
   verified: each further pair that could join two components, and no pair inside one.  So a
   family of thousands of near copies costs about one comparison each, and no link between
@@ -25,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .frames import cut
+from .frames import cut, join_side, stored
 from .words import shingle_sets
 
 SIMILARITY_PERCENT = 80
 COUNT_BUCKETS = 1 << 18
+# Document ids are broadcast, to pick texts before they are shuffled, up to this number.
+ID_ROWS = 1_000_000
 _SLICE = 1 << 12
 
 
@@ -66,9 +69,9 @@ def _bucket_counts(documents: DataFrame) -> np.ndarray:
     return counts.ravel()
 
 
-def _classes(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Per document its set's size and signature; per distinct set its first document, size
-    and prefix."""
+def _described(documents: DataFrame, percent: int) -> DataFrame:
+    """Per document its set's size, signature and prefix, and ``head``, which is the same for
+    sets of the same size and prefix."""
     counts = documents.sparkSession.sparkContext.broadcast(_bucket_counts(documents))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,12 +81,16 @@ def _classes(documents: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
                 size = len(shingles)
                 order = np.lexsort((shingles, counts.value[_bucket(shingles)]))
                 prefix = shingles[order[:size - -(-size * percent // 100) + 1]] if size else shingles
-                rows.append((size, hashlib.blake2b(shingles, digest_size=16).digest(), prefix))
-            yield pd.DataFrame(rows, columns=["size", "signature", "prefix"]).assign(doc_id=batch["doc_id"].to_numpy())
+                rows.append((size, _digest(shingles), _digest(np.append(prefix, size))[:8], prefix))
+            yield pd.DataFrame(rows, columns=["size", "signature", "head", "prefix"]).assign(
+                doc_id=batch["doc_id"].to_numpy())
 
-    described = (documents.select(F.col("doc_id").cast("long"), "text")
-                 .mapInPandas(describe, "size int, signature binary, prefix array<long>, doc_id long"))
-    return described
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        describe, "doc_id long, size int, signature binary, head binary, prefix array<long>")
+
+
+def _digest(values: np.ndarray) -> bytes:
+    return hashlib.blake2b(values, digest_size=16).digest()
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -98,7 +105,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
                     kept.append((a, b))
             yield pd.DataFrame(kept, columns=["a", "b"], dtype="int64")
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = documents.select(F.col("doc_id").cast("long"), "text").join(join_side(wanted, ID_ROWS), "doc_id", "left_semi")
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
     return both.mapInPandas(overlap, "a long, b long")
@@ -120,47 +128,41 @@ def similar_documents(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -
     distinct ones of both.  Null, empty and blank texts have no shingles and link with nothing,
     not even with each other.  Rows with the same ``doc_id`` and text count once each.
     """
-    described = cut(_classes(documents, percent).repartition("doc_id"))
-    filled = described.where("size > 0")
-    classes = (filled.groupBy("signature").agg(F.min(F.struct("doc_id", "size", "prefix")).alias("c"))
-               .select("signature", "c.*"))
-    members = cut(classes.withColumn("head", F.xxhash64("size", "prefix")).drop("signature"))
-    groups = members.groupBy("head").agg(F.min(F.struct("doc_id", "size", "prefix")).alias("g")).select("g.*")
-    group_of = members.join(groups.select(F.xxhash64("size", "prefix").alias("head"), F.col("doc_id").alias("group")),
-                            "head").select("group", "doc_id")
-    group_of = cut(group_of)
-
-    postings = groups.select(F.col("doc_id").alias("group"), "size", F.posexplode("prefix").alias("place", "shingle"))
-    least = (postings.groupBy("shingle")
-             .agg(F.min(F.struct("size", "group", "place")).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    shared = cut(postings.join(least.drop("n"), "shingle"))
-
-    led = (shared.alias("x").where("group != leader.group")
-           .where(_could_match("x", "leader", percent))
-           .groupBy("group", F.col("leader.group").alias("leader")).count()
+    described = stored(_described(documents, percent), "shingle_sets")
+    members = cut(described.where("size > 0").groupBy("signature", "head").agg(F.min("doc_id").alias("doc_id")))
+    groups = members.groupBy("head").agg(F.min("doc_id").alias("group"))
+    group_of = cut(members.join(groups, "head").select("group", "doc_id"))
+
+    postings = (described.join(groups.select(F.col("group").alias("doc_id")), "doc_id", "left_semi")
+                .select(F.col("doc_id").alias("group"), "size", F.posexplode("prefix").alias("place", "shingle")))
+    leaders = (postings.groupBy("shingle").agg(F.min("group").alias("leader"), F.count(F.lit(1)).alias("n"))
+               .where("n > 1").drop("n"))
+    shared = cut(postings.join(leaders, "shingle"))
+
+    sizes = shared.select("group", "size").distinct()
+    led = (shared.where("group != leader").groupBy("group", "size", "leader").count()
+           .join(sizes.select(F.col("group").alias("leader"), F.col("size").alias("leader_size")), "leader")
+           .where(F.least("size", "leader_size") * 100 >= percent * F.greatest("size", "leader_size"))
            .groupBy("group").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
     inside = group_of.where("group != doc_id").select(F.col("group").alias("a"), F.col("doc_id").alias("b"))
-    first = cut(_verified(led.select(F.col("leader").alias("a"), F.col("group").alias("b")).unionByName(inside),
-                          documents, percent))
+    to_leaders = cut(led.select(F.col("leader").alias("a"), F.col("group").alias("b")).unionByName(inside))
+    first = cut(_verified(to_leaders, documents, percent).repartition("a"))
     joined = connected_components(first, "a", "b")
 
     # Everything else that could still join two components, classes of a group among them.
-    placed = (group_of.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("group", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    rows = shared.drop("leader").join(placed, "group")
-    mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = cut(rows.join(mixed.where("low < high").select("shingle"), "shingle"))
-    rest = (rows.alias("x").join(rows.alias("y"), "shingle")
-            .where("x.component < y.component").where(_could_match("x", "y", percent))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-    apart = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = placed.join(apart.where("low < high").select("group"), "group")
-    within = (apart.alias("x").join(apart.alias("y"), "group").where("x.component < y.component")
+    placed = cut(group_of.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                 .select("group", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    rows = _of_several_components(shared.drop("leader").join(placed, "group"), "shingle")
+    across = (rows.alias("x").join(rows.alias("y"), "shingle")
+              .where("x.component < y.component").where(_could_match("x", "y", percent))
+              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    rows = _of_several_components(placed, "group")
+    within = (rows.alias("x").join(rows.alias("y"), "group").where("x.component < y.component")
               .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-    second = _verified(rest.unionByName(within).distinct(), documents, percent)
+    second = _verified(cut(across.unionByName(within).distinct()), documents, percent)
 
     found = connected_components(first.unionByName(second), "a", "b")
-    signed = (classes.select("signature", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    signed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .select("signature", F.coalesce("component", "doc_id").alias("component")))
     return (described.select("doc_id", "size", F.when(F.col("size") > 0, F.col("signature")).alias("signature"))
             .join(signed, "signature", "left")
@@ -168,6 +170,12 @@ def similar_documents(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -
                     F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def _of_several_components(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one component."""
+    mixed = rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return cut(rows.join(mixed.where("low < high").select(key), key))
+
+
 def one_of_each_group(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``documents``, all columns kept, without those that links lead to a smaller ``doc_id``
     from.  Rows without a ``doc_id`` stay."""
