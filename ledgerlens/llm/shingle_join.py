@@ -5,9 +5,9 @@ order puts frequent shingles last, by counts of all shingles in a fixed number o
 passages that many documents hold seldom make candidates.
 
 * Equal sets are one class, and classes with the same prefix and size are one group.
-* Groups meet where they share a shingle of their prefixes; sizes and places of that shingle
-  rule out most pairs.  Only pairs of classes in surviving pairs of groups are verified.
-* First every group meets one leader: of the first groups that hold each of its prefix
+* Groups meet where they share shingles of their prefixes; sizes and the number of those
+  shingles rule out most pairs.  Only classes in surviving pairs of groups are verified.
+* First every group meets one leader: of the most typical groups that hold each of its prefix
   shingles, the one it shares most with.
   What that links is one component, and from then on only pairs of different components are
   verified: each further pair that could join two components, and no pair inside one.  So a
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -112,12 +112,12 @@ def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
     return both.mapInPandas(overlap, "a long, b long")
 
 
-def _could_match(a: str, b: str, percent: int) -> F.Column:
-    """Whether groups that share a shingle at these places of their prefixes can overlap enough:
-    the shared part is at most what stands before it, itself, and what follows in both."""
-    most = (F.least(f"{a}.place", f"{b}.place") + 1
-            + F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place")) - 1)
-    return (100 + percent) * most >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+def _could_match(a: str, b: str, common: str, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with ``common`` shingles in both prefixes can overlap
+    enough.  What they share up to the end of the first prefix to end is among the common ones;
+    all else they share follows that prefix in its set."""
+    after = F.ceil(F.greatest(a, b) * percent / 100) - 1
+    return (100 + percent) * (F.col(common) + after) >= percent * (F.col(a) + F.col(b))
 
 
 def similar_documents(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -134,28 +134,33 @@ def similar_documents(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -
     group_of = cut(members.join(groups, "head").select("group", "doc_id"))
 
     postings = (described.join(groups.select(F.col("group").alias("doc_id")), "doc_id", "left_semi")
-                .select(F.col("doc_id").alias("group"), "size", F.posexplode("prefix").alias("place", "shingle")))
-    leaders = (postings.groupBy("shingle").agg(F.min("group").alias("leader"), F.count(F.lit(1)).alias("n"))
-               .where("n > 1").drop("n"))
-    shared = cut(postings.join(leaders, "shingle"))
-
-    sizes = shared.select("group", "size").distinct()
-    led = (shared.where("group != leader").groupBy("group", "size", "leader").count()
-           .join(sizes.select(F.col("group").alias("leader"), F.col("size").alias("leader_size")), "leader")
-           .where(F.least("size", "leader_size") * 100 >= percent * F.greatest("size", "leader_size"))
-           .groupBy("group").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
+                .select(F.col("doc_id").alias("group"), "size", F.explode("prefix").alias("shingle")))
+    holders = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = cut(postings.join(holders, "shingle").select("shingle", "group", "size", "holders"))
+    # Copies of one text differ from each other about twice as much as from that text.  Its
+    # shingles are the ones most others hold, so it leads.
+    weights = shared.groupBy("group", "size").agg(F.sum("holders").alias("weight"))
+    rated = shared.join(weights.select("group", "weight"), "group")
+    leaders = (rated.groupBy("shingle").agg(F.max(F.struct("weight", "group", "size")).alias("top"))
+               .select("shingle", F.col("top.group").alias("leader"), F.col("top.size").alias("leader_size")))
+    led = (shared.join(leaders, "shingle").where("group != leader")
+           .groupBy("group", "size", "leader", "leader_size").agg(F.count(F.lit(1)).alias("common"))
+           .where(_could_match("size", "leader_size", "common", percent))
+           .groupBy("group").agg(F.max_by("leader", F.struct("common", "leader")).alias("leader")))
     inside = group_of.where("group != doc_id").select(F.col("group").alias("a"), F.col("doc_id").alias("b"))
     to_leaders = cut(led.select(F.col("leader").alias("a"), F.col("group").alias("b")).unionByName(inside))
-    first = cut(_verified(to_leaders, documents, percent).repartition("a"))
+    first = stored(_verified(to_leaders, documents, percent), "links_to_leaders")
     joined = connected_components(first, "a", "b")
 
     # Everything else that could still join two components, classes of a group among them.
     placed = cut(group_of.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                  .select("group", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    rows = _of_several_components(shared.drop("leader").join(placed, "group"), "shingle")
-    across = (rows.alias("x").join(rows.alias("y"), "shingle")
-              .where("x.component < y.component").where(_could_match("x", "y", percent))
-              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    rows = _of_several_components(shared.drop("holders").join(placed, "group"), "shingle")
+    across = (rows.alias("x").join(rows.alias("y"), "shingle").where("x.component < y.component")
+              .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
+                       F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"))
+              .agg(F.count(F.lit(1)).alias("common"))
+              .where(_could_match("size_a", "size_b", "common", percent)).select("a", "b"))
     rows = _of_several_components(placed, "group")
     within = (rows.alias("x").join(rows.alias("y"), "group").where("x.component < y.component")
               .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
