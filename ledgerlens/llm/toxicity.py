@@ -1,7 +1,8 @@
 """Toxicity of texts by a small convolutional network.
 
-Words are embedded through two hash tables, whose sum keeps words apart that share a row in
-one of them.  Filters over one, two and three words run along the whole text, the largest
+A word's embedding is the sum of rows of three hash tables: one for the word and two for its
+first letters, so that inflected forms are known by their stem and strangers that share a row
+in one table differ in the others.  Filters over one, two and three words run along the whole text, the largest
 response of each is kept, and a logistic layer weighs them.  The network is trained in numpy
 on a bounded sample of labelled documents.  A threshold for each language, which is told from
 the text's own common words, is set on labelled documents kept out of training; scores are
@@ -25,6 +26,7 @@ from .words import hash_strings, text_chunks
 SAMPLE_DOCUMENTS = 12_000
 TOXIC_SCORE = 0.7
 ROWS = 1 << 17
+TABLES, STEM_LETTERS = 3, 4
 DIMENSIONS, FILTERS, WIDTHS = 6, 6, (1, 2, 3)
 EPOCHS, BATCH, RATE = 6, 64, 0.02
 _PAD = max(WIDTHS)
@@ -45,29 +47,33 @@ _COMMON_ORDER = np.argsort(_COMMON)
 
 def _language(hashes: np.ndarray) -> int:
     """Number in LANGUAGES of the language most of whose common words occur."""
+    hashes = hashes[:, 0]
     place = np.searchsorted(_COMMON[_COMMON_ORDER], hashes).clip(max=len(_COMMON) - 1)
     hit = _COMMON_ORDER[place[_COMMON[_COMMON_ORDER][place] == hashes]]
     return int(np.bincount(_OF_LANGUAGE[hit], minlength=len(LANGUAGE_WORDS)).argmax()) if len(hit) else len(LANGUAGES) - 1
 
 
 def word_hashes(texts: list[str]) -> list[np.ndarray]:
-    """Hashes of the lower-cased words of each text."""
+    """For each text the hashes of its lower-cased words and of their first letters, a row each."""
     words, counts = [], []
     for text in texts:
         own = _WORD.findall(text.lower())
         words += own
         counts.append(len(own))
-    return np.split(hash_strings(words), np.cumsum(counts)[:-1])
+    hashes = np.stack([hash_strings(words), hash_strings([word[:STEM_LETTERS] for word in words])], axis=1)
+    return np.split(hashes, np.cumsum(counts)[:-1])
 
 
 def _rows(hashes: np.ndarray) -> np.ndarray:
-    """Each word's row in the first and in the second table."""
-    return np.stack([hashes % np.uint64(ROWS), (hashes >> np.uint64(32)) % np.uint64(ROWS) + np.uint64(ROWS)]).astype(np.int64)
+    """Each word's row in every table."""
+    word, stem = hashes.T
+    rows = np.stack([word, stem, stem >> np.uint64(32)]) % np.uint64(ROWS)
+    return rows.astype(np.int64) + ROWS * np.arange(TABLES)[:, None]
 
 
 @dataclass
 class TextNetwork:
-    embedding: np.ndarray = field(default_factory=lambda: np.zeros((2 * ROWS, DIMENSIONS), np.float32))
+    embedding: np.ndarray = field(default_factory=lambda: np.zeros((TABLES * ROWS, DIMENSIONS), np.float32))
     filters: list[np.ndarray] = field(default_factory=list)
     biases: np.ndarray = field(default_factory=lambda: np.zeros(FILTERS * len(WIDTHS), np.float32))
     weights: np.ndarray = field(default_factory=lambda: np.zeros(FILTERS * len(WIDTHS), np.float32))
@@ -86,7 +92,7 @@ class TextNetwork:
         real[total:] = False
         rows = _rows(np.concatenate(texts))
         seen = np.zeros((total + _PAD, DIMENSIONS), np.float32)
-        seen[real] = self.embedding[rows[0]] + self.embedding[rows[1]]
+        seen[real] = sum(self.embedding[own] for own in rows)
         # A text's responses lie between its start and its last word; one without words has one.
         bounds = np.stack([starts, starts + np.maximum(counts, 1)], axis=1).ravel()
         largest, places = [], []
@@ -114,7 +120,7 @@ class TextNetwork:
 
 def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """For each table row a careful estimate of how far its words speak for a toxic text."""
-    held = np.zeros((2, 2 * ROWS))
+    held = np.zeros((2, TABLES * ROWS))
     for text, label in zip(texts, labels):
         held[int(label), np.unique(_rows(text))] += 1
     with_toxic, with_clean = held[1] + 0.5, held[0] + 0.5
@@ -156,7 +162,7 @@ def fit_network(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> T
     train = np.flatnonzero(~aside)
     # The first dimension starts as evidence from counts, which the first filters read.
     network.embedding[:, 0] = _evidence([texts[i] for i in train], labels[train])
-    network.embedding[:, 1:] = random.normal(0, 0.05, (2 * ROWS, DIMENSIONS - 1))
+    network.embedding[:, 1:] = random.normal(0, 0.05, (TABLES * ROWS, DIMENSIONS - 1))
     for weights in network.filters:
         weights[:, 0, 0] = 0.5
     network.weights[:] = random.normal(0, 0.1, len(network.weights))
@@ -172,11 +178,11 @@ def fit_network(texts: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> T
 
 
 def _best_cut(odds: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the cuts with the highest F1 of the toxic class."""
+    """The cut with the highest F1 of the toxic class, of equal ones that which flags least."""
     order = np.argsort(-odds)
     hits = np.cumsum(labels[order])
     f1 = 2 * hits / (np.arange(1, len(odds) + 1) + labels.sum())
-    last = np.flatnonzero(f1 >= f1.max() - 1e-12)[-1]
+    last = int(f1.argmax())
     below = odds[order[last + 1]] if last + 1 < len(odds) else odds[order[last]] - 1
     return float((odds[order[last]] + below) / 2)
 
@@ -206,7 +212,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_D
     # The join's small side has at most ``sample`` rows of two numbers.
     found = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .mapInPandas(hash_words, "doc_id long, toxic int, words binary").orderBy(F.xxhash64("doc_id")).collect())
-    return fit_network([np.frombuffer(r["words"], np.uint64) for r in found],
+    return fit_network([np.frombuffer(r["words"], np.uint64).reshape(-1, 2) for r in found],
                        np.array([r["toxic"] for r in found], np.float64))
 
 
