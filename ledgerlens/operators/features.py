@@ -125,20 +125,28 @@ def fit_feature_stats(orders: DataFrame, max_values: int = DEFAULT_MAX_LOOKUP_RO
     return FeatureStats({r["category"]: r["mean_amount"] for r in means}, fit_vocabulary(orders))
 
 
-def training_features(orders: DataFrame, stats: FeatureStats | None = None) -> DataFrame:
+ROW_HASH = "row_hash"
+
+
+def with_row_hash(orders: DataFrame) -> DataFrame:
+    """``orders`` with a hash of each row's raw columns, the same for exact copies only."""
+    return orders.withColumn(ROW_HASH, F.xxhash64(*orders.columns))
+
+
+def training_features(orders: DataFrame, stats: FeatureStats | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The nine training features of every order, repeats included, in model order.
 
-    Columns: order_id, the nine features, is_anomaly.  A feature whose input is null or
+    Columns: order_id, the nine features, is_anomaly, and those named in ``keep``.  A feature whose input is null or
     unparseable is null; the other features of the row are still computed.
     """
     stats = stats or fit_feature_stats(orders)
     base = orders.select("order_id", "vendor", "department", "category", "amount", "approved_at",
-                         "approval_lag_hours", "department_risk_score", "is_anomaly")
+                         "approval_lag_hours", "department_risk_score", "is_anomaly", *keep)
     df = category_ratio(vendor_frequency(base), stats)
     df = df.withColumn("approved_on_weekend", weekend_flag(_timestamp(df, "approved_at")))
     df = encode_labels(df, "department", stats.vocabulary.get("department", []), "dept_encoded")
     df = encode_labels(df, "category", stats.vocabulary.get("category", []), "cat_encoded")
-    return df.select("order_id", *[feature_column(n) for n in FEATURE_NAMES], "is_anomaly")
+    return df.select("order_id", *[feature_column(n) for n in FEATURE_NAMES], "is_anomaly", *keep)
 
 
 def feature_column(name: str):

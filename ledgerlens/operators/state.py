@@ -42,6 +42,7 @@ def upsert_state(spark: SparkSession, path: str, batch: DataFrame, batch_id: str
     current = read_state(spark, path, schema)
     number = versions[-1][0] + 1 if versions else 1
     merged = merge(current, batch)
-    merged.write.parquet(f"{path}/v{number:08d}")
+    # Without its marker a version is what an attempt that stopped has left.
+    merged.write.mode("overwrite").parquet(f"{path}/v{number:08d}")
     write_text(spark, f"{path}/_versions/{number:08d}-{batch_id}", batch_id)
     return read_state(spark, path, schema)

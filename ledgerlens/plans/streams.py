@@ -9,7 +9,7 @@ from ..schemas import PREDICTION_RESULT
 from ..sources.files import path_exists
 from ..session import workspace
 from ..sources import logs
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from ..streaming.feedback_intake import run_feedback_intake
 from ..streaming.request_scoring import run_request_scoring
 from ..streaming.risk_counts import read_risk_counts, update_risk_counts
@@ -18,15 +18,15 @@ from ..streaming.risk_counts import read_risk_counts, update_risk_counts
 def stream_risk_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running flagged counts per risk level over the prediction log read as a stream."""
     ws = workspace(spark, "risk_counts")
-    update_risk_counts(spark, base, f"{ws}/counts", f"{ws}/checkpoint", glob="predictions.parquet")
+    update_risk_counts(spark, table_path(base, "predictions"), f"{ws}/counts", f"{ws}/checkpoint")
     return read_risk_counts(spark, f"{ws}/counts")
 
 
 def stream_feedback_intake(spark: SparkSession, base: str) -> DataFrame:
     """The feedback log after reading the submitted verdicts as a stream."""
     ws = workspace(spark, "feedback_stream")
-    run_feedback_intake(spark, base, f"{ws}/feedback", f"{ws}/quarantine", f"{ws}/checkpoint",
-                        glob="feedback_requests.parquet")
+    run_feedback_intake(spark, table_path(base, "feedback_requests"), f"{ws}/feedback", f"{ws}/quarantine",
+                        f"{ws}/checkpoint")
     return logs.read_feedback_log(spark, f"{ws}/feedback")
 
 
@@ -36,9 +36,9 @@ def score_request_stream(spark: SparkSession, base: str) -> DataFrame:
     from .modeling import saved_model
     model = saved_model(spark, base)
     ws = workspace(spark, "request_stream")
-    run_request_scoring(spark, model, base, read_table(spark, base, "department_risk"),
+    run_request_scoring(spark, model, table_path(base, "order_requests"), read_table(spark, base, "department_risk"),
                         read_table(spark, base, "category_baselines"), f"{ws}/predictions", f"{ws}/results",
-                        f"{ws}/rejects", f"{ws}/checkpoint", glob="order_requests.parquet")
+                        f"{ws}/rejects", f"{ws}/checkpoint")
     if not path_exists(spark, f"{ws}/results"):
         return spark.createDataFrame([], PREDICTION_RESULT)
     results = spark.read.schema(PREDICTION_RESULT).parquet(f"{ws}/results")

@@ -66,17 +66,6 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "ledgerlens", *parts, uuid.uuid4().hex])
 
 
-ROWS_PER_PYTHON_TASK = 50_000
-MAX_PYTHON_PARTITIONS = 20_000
-
-
-def python_partitions(spark: SparkSession, rows: int) -> int:
-    """Partitions for a CPU-bound Python stage over ``rows`` rows: at least one per core,
-    and about ``ROWS_PER_PYTHON_TASK`` rows per task."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(MAX_PYTHON_PARTITIONS, -(-rows // ROWS_PER_PYTHON_TASK)))
-
-
 def spread_small_input(df):
     """Round-robin a source that has fewer partitions than cores (one small file, say),
     so a CPU-bound Python stage after it uses every core.  Large inputs are left alone."""

@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file; false for a folder, a pattern or nothing."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it already exists."""
     fs, hpath = _fs(spark, path)

@@ -67,6 +67,11 @@ _CSV_OPTIONS = {
 }
 
 
+# On reading, a quoted empty field comes back as this mark, which no text holds, so that it is
+# told from null.
+_EMPTY_MARK = "\u0000"
+
+
 def write_orders_csv(typed: DataFrame, path: str) -> None:
     """Write typed orders as a CSV folder with a header, replacing any earlier export."""
     typed.select(*ORDER_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
@@ -74,5 +79,7 @@ def write_orders_csv(typed: DataFrame, path: str) -> None:
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported CSV folder back with the declared typed schema."""
-    return (spark.read.schema(TYPED_ORDERS).options(**_CSV_OPTIONS)
-            .option("mode", "FAILFAST").csv(path))
+    rows = (spark.read.schema(TYPED_ORDERS).options(**_CSV_OPTIONS)
+            .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").csv(path))
+    return rows.select(*[F.when(F.col(f.name) != _EMPTY_MARK, F.col(f.name)).when(F.col(f.name).isNotNull(), "").alias(f.name)
+                         if f.dataType.typeName() == "string" else F.col(f.name) for f in TYPED_ORDERS.fields])

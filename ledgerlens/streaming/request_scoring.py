@@ -13,31 +13,33 @@ from ..operators.lookups import bounded_broadcast
 from ..schemas import ORDER_REQUESTS
 from ..session import spread_small_input
 from ..sources import logs
-from . import file_stream, run_until_caught_up
+from . import file_stream, run_until_caught_up, stream_identity
 
 
 def run_request_scoring(spark: SparkSession, model, source: str, department_risk: DataFrame,
                         category_baselines: DataFrame, log_path: str, results_path: str, rejects_path: str,
-                        checkpoint: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     from ..plans.detector import prediction_result
     from ..plans.modeling import score_requests
 
     # The lookups are static: check and collect them once for the whole stream.
     department_risk = bounded_broadcast(department_risk, what="department risk")
     category_baselines = bounded_broadcast(category_baselines, what="category baselines")
-    stream = file_stream(spark, source, ORDER_REQUESTS, glob, max_files_per_trigger)
+    stream = file_stream(spark, source, ORDER_REQUESTS, max_files_per_trigger)
     parsed = requests.parse_order_requests(stream)
 
+    identity = stream_identity(spark, checkpoint)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = spread_small_input(batch).persist()
         valid = requests.valid_requests(batch)
         scored = score_requests(spark, model, valid, department_risk, category_baselines)
         scored = scored.withColumn("timestamp", F.col("received_at")).persist()
         logs.append_predictions(scored.withColumn("is_anomaly", F.col("predicted_anomaly")), log_path,
-                                f"stream{batch_id}")
-        logs.append_once(prediction_result(scored, F.col("timestamp")), results_path, f"stream{batch_id}")
+                                f"{identity}-{batch_id}")
+        logs.append_once(prediction_result(scored, F.col("timestamp")), results_path, f"{identity}-{batch_id}")
         logs.append_quarantine(batch.filter(F.col("reject_reason").isNotNull()), rejects_path,
-                               f"stream{batch_id}")
+                               f"{identity}-{batch_id}")
         scored.unpersist()
         batch.unpersist()
 

@@ -22,10 +22,9 @@ def flagged_counts(predictions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def update_risk_counts(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
+def update_risk_counts(spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Read new prediction-log files from ``source`` and bring the counts at ``output`` up to date."""
-    stream = file_stream(spark, source, PREDICTIONS, glob, max_files_per_trigger)
+    stream = file_stream(spark, source, PREDICTIONS, max_files_per_trigger)
 
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         target = f"{output}/snapshot={batch_id:012d}"

@@ -80,13 +80,23 @@ def test_empty_batches_leave_a_readable_log(spark, scratch):
     assert (row["status"], row["feedback_count"]) == ("retraining scheduled", 0)
 
 
-def test_interrupted_append_is_not_repeated(spark, scratch):
+def test_interrupted_append_is_replaced(spark, scratch):
     from ledgerlens.sources.files import write_text
     path = f"{scratch}/log"
     batch = _preds(spark)
-    # An attempt that wrote its rows but stopped before its commit marker.
+    logs.append_predictions(batch, path, "b0")
+    # An attempt that stopped after some of its rows had landed.
     write_text(spark, f"{path}/_pending/b1", "b1")
-    batch.withColumn("batch_id", F.lit("b1")).withColumn("day", F.to_date("timestamp")) \
-        .write.mode("append").partitionBy("day").parquet(path)
-    assert not logs.append_predictions(batch, path, "b1")
+    batch.limit(2).withColumn("batch_id", F.lit("b1")).withColumn("day", F.to_date("timestamp")) \
+        .write.mode("append").partitionBy("batch_id", "day").parquet(path)
     assert logs.read_predictions_log(spark, path).count() == 6
+    assert logs.append_predictions(batch, path, "b1")
+    assert not logs.append_predictions(batch, path, "b1")
+    assert logs.read_predictions_log(spark, path).count() == 12
+
+
+def test_unfinished_state_version_is_overwritten(spark, scratch):
+    path, batch = f"{scratch}/state", _preds(spark)
+    batch.write.parquet(f"{path}/v00000001")
+    state = upsert_state(spark, path, batch, "a", merge_prediction_state, PREDICTION_STATE)
+    assert state.count() == 3

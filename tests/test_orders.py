@@ -34,3 +34,14 @@ def test_csv_round_trip_is_exact(spark, scratch):
     back = read_orders_csv(spark, path)
     assert sorted(map(tuple, back.select(*ORDER_COLUMNS).collect()), key=repr) == \
         sorted(map(tuple, typed.collect()), key=repr)
+
+
+def test_csv_keeps_empty_texts(spark, scratch):
+    from ledgerlens.schemas import TYPED_ORDERS
+    from ledgerlens.sources.orders import read_orders_csv, write_orders_csv
+    texts = ["", None, '""', ' "a",b ', "line\nbreak"]
+    rows = [tuple(f"PO-{i}" if f.name == "order_id" else text if f.name == "vendor" else None for f in TYPED_ORDERS.fields)
+            for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, TYPED_ORDERS)
+    write_orders_csv(df, f"{scratch}/csv")
+    assert sorted(read_orders_csv(spark, f"{scratch}/csv").collect()) == sorted(df.collect())

@@ -50,3 +50,18 @@ def test_rejects_by_reason(spark):
     assert counts[("api", "accepted")] == 6
     assert counts[("api", "bad type")] == 7
     assert sum(counts.values()) == len(BODIES)
+
+
+def test_whole_objects_extra_fields_and_line_ends(spark):
+    import datetime as dt
+    from ledgerlens.operators.requests import parse_order_requests
+    from ledgerlens.schemas import ORDER_REQUESTS
+    # Bodies made up for the test.
+    good = ('{"order_id":"PO-1","vendor":"V","department":"IT","category":"Travel","amount":%s,'
+            '"approval_lag_hours":3,"approved_on_weekend":0%s}')
+    bodies = {good % ("1.5", ""): None, good % ("1.5", "") + " trailing": "malformed json",
+              good % ("1.5", "") * 2: "malformed json", good % ("1.5", ',"x":1,"x":2'): None,
+              good % ('"12\\n"', ""): "bad type", "[1]": "malformed json", " " + good % ("2", "") + "\n": None}
+    rows = [(i, dt.datetime(2026, 1, 1), "api", body) for i, body in enumerate(bodies)]
+    parsed = parse_order_requests(spark.createDataFrame(rows, ORDER_REQUESTS)).orderBy("request_id").collect()
+    assert [r["reject_reason"] for r in parsed] == list(bodies.values())

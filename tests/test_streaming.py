@@ -96,3 +96,25 @@ def test_request_stream_equals_batch_scoring_after_restart(spark, scratch):
     assert logged == expected and len(logged) == 30
     assert spark.read.parquet(out["results"]).count() == 30
     assert spark.read.parquet(out["rejects"]).count() == 2
+
+
+def test_streams_read_single_files_and_folders(spark, scratch):
+    import glob
+
+    rows = [(f"PO-{i}", 1, -0.2, ["Critical", "High"][i % 2], T0 + dt.timedelta(minutes=i)) for i in range(40)]
+    df = spark.createDataFrame(rows, PREDICTIONS)
+    df.repartition(3).write.parquet(f"{scratch}/folder/predictions.parquet")
+    df.coalesce(1).write.parquet(f"{scratch}/one")
+    single = glob.glob(f"{scratch}/one/part-*.parquet")[0]
+    for name, source in (("a", f"{scratch}/folder/predictions.parquet"), ("b", single)):
+        update_risk_counts(spark, source, f"{scratch}/{name}-out", f"{scratch}/{name}-ck")
+        assert dict(map(tuple, read_risk_counts(spark, f"{scratch}/{name}-out").collect())) == {"Critical": 20, "High": 20}
+
+
+def test_two_streams_share_a_log(spark, scratch):
+    # Verdicts made up for the test.
+    df = spark.createDataFrame([(f"PO-{i}", "true_fraud", None, T0) for i in range(9)], FEEDBACK_REQUESTS)
+    df.write.parquet(f"{scratch}/verdicts")
+    for name in ("first", "second", "second"):
+        run_feedback_intake(spark, f"{scratch}/verdicts", f"{scratch}/log", f"{scratch}/bad", f"{scratch}/{name}")
+    assert logs.read_feedback_log(spark, f"{scratch}/log").count() == 18
