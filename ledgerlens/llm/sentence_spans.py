@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import cut
+from .frames import cut, join_side
 from .words import hash_strings, join_hashes, text_chunks
 
 SPAN_SENTENCES = 2
@@ -89,10 +89,10 @@ def repeated_sentences(documents: DataFrame) -> DataFrame:
 
     spans = (documents.select(F.col("doc_id").cast("long"), "text")
              .mapInPandas(hash_spans, "span long, doc_id long, start int, end int"))
-    # Counting and joining read the same exchange, which deals a hot span out by document.
-    firsts = (spans.groupBy("span").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+    # Kept apart from the join, so that Spark can split the rows of a very common span there.
+    firsts = cut(spans.groupBy("span").agg(F.min(F.struct("doc_id", "start")).alias("first"),
                                         F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    later = spans.join(firsts, "span").where("doc_id != first.doc_id or start != first.start")
+    later = spans.join(join_side(firsts), "span").where("doc_id != first.doc_id or start != first.start")
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
