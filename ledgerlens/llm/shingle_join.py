@@ -115,9 +115,9 @@ def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
 def _could_match(a: str, b: str, common: str, percent: int) -> Column:
     """Whether sets of sizes ``a`` and ``b`` with ``common`` shingles in both prefixes can overlap
     enough.  What they share up to the end of the first prefix to end is among the common ones;
-    all else they share follows that prefix in its set."""
+    all else they share follows that prefix in its set.  Nor do they share more than either has."""
     after = F.ceil(F.greatest(a, b) * percent / 100) - 1
-    return (100 + percent) * (F.col(common) + after) >= percent * (F.col(a) + F.col(b))
+    return (100 + percent) * F.least(F.col(a), F.col(b), F.col(common) + after) >= percent * (F.col(a) + F.col(b))
 
 
 def similar_documents(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
