@@ -43,7 +43,7 @@ _FRAME_NAMES = set("ad ads advert adverts advertisement advertising alert banner
                    "subscription toolbar widget".split())
 _MASTHEAD_NAMES = {"banner", "header", "masthead", "topbar"}
 FRAME, BODY, MAIN, ARTICLE = "0123"
-COPY_SHARE = 0.5
+COPY_SHARE = 0.8
 
 
 def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:

@@ -117,8 +117,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame({"text": pd.Series(kept, dtype=object), "removed": removed})
 
     clean = F.pandas_udf(cut_out, "text string, removed int")
-    repeats = repeated_sentences(documents).select(F.col("doc_id").alias("repeat_of_id"), "spans")
-    cleaned = (documents.join(repeats, F.col("doc_id") == F.col("repeat_of_id"), "left")
-               .withColumn("cleaned_text", clean("text", "spans")))
-    return cleaned.select(*[F.col("cleaned_text.text").alias("text") if c == "text" else F.col(c)
-                            for c in documents.columns], F.col("cleaned_text.removed").alias("removed_sentences"))
+    repeats = repeated_sentences(documents).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
+    cleaned = (documents.join(repeats, F.col("doc_id") == F.col("__id"), "left")
+               .withColumn("__cleaned", clean("text", "__spans")))
+    return cleaned.select(*[F.col("__cleaned.text").alias("text") if c == "text" else F.col(c)
+                            for c in documents.columns], F.col("__cleaned.removed").alias("removed_sentences"))
