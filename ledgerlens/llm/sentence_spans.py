@@ -1,6 +1,7 @@
 """Substring deduplication by sliding spans of sentences.
 
-From every sentence a span runs over the next ones until it holds enough words.  Spans are
+From every sentence a span runs over the next ones, and another over the ones before, until it
+holds enough words; so spans cover a repeated passage from its first sentence to its last.  They are
 hashed and joined over the whole corpus; the sentences of each repeated span are removed
 everywhere but where it stands first, by document and place.
 """
@@ -65,9 +66,13 @@ def _spans(texts: list[str]) -> tuple[np.ndarray, ...]:
             break
         acc, held = join_hashes(acc, item[at + length]), held + size[at + length]
         length += 1
+        # A span is hashed if it is full, and no longer so without its last or its first sentence.
         full = (held >= SPAN_WORDS) & (length >= SPAN_SENTENCES)
-        done.append((acc[full], at[full], np.full(full.sum(), length)))
-        at, acc, held = at[~full], acc[~full], held[~full]
+        without_last, without_first = ((held - size[end] >= SPAN_WORDS) & (length > SPAN_SENTENCES)
+                                       for end in (at + length - 1, at))
+        wanted = full & ~(without_last & without_first)
+        done.append((acc[wanted], at[wanted], np.full(wanted.sum(), length)))
+        at, acc, held = at[~without_first], acc[~without_first], held[~without_first]
     if not done:
         return (np.empty(0, np.int64),) * 4
     hashes, starts, lengths = (np.concatenate(x) for x in zip(*done))
