@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, explanations, features, overview, predictions, quantiles, scaler
+from ..operators import evaluation, explanations, features, monitoring, overview, predictions, quantiles, scaler
 from ..schemas import PREDICTIONS
 from ..sources.reports import read_report, write_report
 from ..sources.tables import read_table, scan_log, table_path
@@ -197,3 +197,18 @@ def riskiest_orders_with_reasons(spark: SparkSession, base: str) -> DataFrame:
     """The 100 most anomalous currently flagged orders with their latest reasons."""
     latest = predictions.latest_prediction_per_order(_preds(spark, base))
     return explanations.riskiest_orders_with_reasons(latest, read_table(spark, base, "order_explanations"))
+
+
+def anomaly_score_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly histogram of logged scores, flagged and unflagged apart."""
+    return monitoring.anomaly_score_distribution(_preds(spark, base))
+
+
+def vendor_risk_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Logged and flagged predictions per vendor and week."""
+    return monitoring.vendor_risk_timeline(_preds(spark, base), _orders(spark, base))
+
+
+def possible_duplicate_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Different orders that bill the same amount for the same vendor."""
+    return monitoring.possible_duplicate_payments(_orders(spark, base))
