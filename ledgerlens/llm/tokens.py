@@ -20,7 +20,7 @@ from .words import text_chunks
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 400_000
 _LOOSE_SPACE = re.compile(r"\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
