@@ -13,6 +13,8 @@ passages that many documents hold seldom make candidates.
   verified: each further pair that could join two components, and no pair inside one.  So a
   family of thousands of near copies costs about one comparison each, and no link between
   components is missed.
+* A sketch of each set, one parity bit per bucket of shingles, never differs in more places than
+  the sets do.  Pairs whose sketches differ too much are left out while they are joined.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ SIMILARITY_PERCENT = 80
 COUNT_BUCKETS = 1 << 18
 # Document ids are broadcast, to pick texts before they are shuffled, up to this number.
 ID_ROWS = 1_000_000
+SKETCH_LONGS = 16
 _SLICE = 1 << 12
 
 
@@ -70,8 +73,8 @@ def _bucket_counts(documents: DataFrame) -> np.ndarray:
 
 
 def _described(documents: DataFrame, percent: int) -> DataFrame:
-    """Per document its set's size, signature and prefix, and ``head``, which is the same for
-    sets of the same size and prefix."""
+    """Per document its set's size, signature, sketch and prefix, and ``head``, which is the same
+    for sets of the same size and prefix."""
     counts = documents.sparkSession.sparkContext.broadcast(_bucket_counts(documents))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,12 +84,19 @@ def _described(documents: DataFrame, percent: int) -> DataFrame:
                 size = len(shingles)
                 order = np.lexsort((shingles, counts.value[_bucket(shingles)]))
                 prefix = shingles[order[:size - -(-size * percent // 100) + 1]] if size else shingles
-                rows.append((size, _digest(shingles), _digest(np.append(prefix, size))[:8], prefix))
-            yield pd.DataFrame(rows, columns=["size", "signature", "head", "prefix"]).assign(
+                rows.append((size, _digest(shingles), _digest(np.append(prefix, size))[:8], _sketch(shingles),
+                             prefix))
+            yield pd.DataFrame(rows, columns=["size", "signature", "head", "sketch", "prefix"]).assign(
                 doc_id=batch["doc_id"].to_numpy())
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        describe, "doc_id long, size int, signature binary, head binary, prefix array<long>")
+        describe, "doc_id long, size int, signature binary, head binary, sketch array<long>, prefix array<long>")
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of a fixed number of buckets, whether it holds an odd number of the shingles."""
+    places = (shingles.view(np.uint64) >> np.uint64(32)) % np.uint64(64 * SKETCH_LONGS)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1).view(np.int64)
 
 
 def _digest(values: np.ndarray) -> bytes:
@@ -120,6 +130,14 @@ def _could_match(a: str, b: str, common: str, percent: int) -> Column:
     return (100 + percent) * F.least(F.col(a), F.col(b), F.col(common) + after) >= percent * (F.col(a) + F.col(b))
 
 
+def _sketches_allow(percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` can overlap enough: each bucket in which their sketches differ
+    holds a shingle that only one of them has."""
+    apart = sum((F.bit_count(F.col(f"x.bits{i}").bitwiseXOR(F.col(f"y.bits{i}"))) for i in range(1, SKETCH_LONGS)),
+                F.bit_count(F.col("x.bits0").bitwiseXOR(F.col("y.bits0"))))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+
+
 def similar_documents(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     that links lead to.
@@ -155,14 +173,17 @@ def similar_documents(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -
     # Everything else that could still join two components, classes of a group among them.
     placed = cut(group_of.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                  .select("group", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    rows = _of_several_components(shared.drop("holders").join(placed, "group"), "shingle")
-    across = (rows.alias("x").join(rows.alias("y"), "shingle").where("x.component < y.component")
+    sketches = described.select("doc_id", "size", *[F.col("sketch")[i].alias(f"bits{i}") for i in range(SKETCH_LONGS)])
+    rows = _of_several_components(shared.select("shingle", "group").join(placed, "group"), "shingle").join(sketches, "doc_id")
+    across = (rows.alias("x").join(rows.alias("y"), "shingle")
+              .where((F.col("x.component") < F.col("y.component")) & _sketches_allow(percent))
               .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
                        F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"))
               .agg(F.count(F.lit(1)).alias("common"))
               .where(_could_match("size_a", "size_b", "common", percent)).select("a", "b"))
-    rows = _of_several_components(placed, "group")
-    within = (rows.alias("x").join(rows.alias("y"), "group").where("x.component < y.component")
+    rows = _of_several_components(placed, "group").join(sketches, "doc_id")
+    within = (rows.alias("x").join(rows.alias("y"), "group")
+              .where((F.col("x.component") < F.col("y.component")) & _sketches_allow(percent))
               .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
     second = _verified(cut(across.unionByName(within).distinct()), documents, percent)
 
