@@ -10,17 +10,18 @@ matter.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.timestamps import strict_timestamp, weekday, weekend_flag
 from ..schemas import (DEFAULT_CATEGORY_BASELINE, DEFAULT_DEPARTMENT_RISK, FEATURE_NAMES,
                        RARE_VENDOR_THRESHOLD, UNSEEN_LABEL_CODE)
-from .lookups import (DEFAULT_MAX_LOOKUP_ROWS, attach_key_counts, bounded_broadcast, collect_bounded,
-                      split_lookup_join)
+from ..session import checkpoint_root
+from .lookups import attach_key_counts, attach_lookup, split_lookup_join
+from .ordering import global_positions
 
 LABEL_COLUMNS = ("department", "category")
 
@@ -36,47 +37,26 @@ def category_mean_amounts(orders: DataFrame) -> DataFrame:
 def label_vocabulary(orders: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
     """Label codes: per column, distinct non-null values numbered 0.. in code-point order.
 
-    Distinct values of all columns come from one aggregation over the table; the
-    vocabulary is model state and is checked to be small before it leaves the cluster.
+    Distinct values of all columns come from one aggregation over the table and are numbered
+    where they lie, so their number has no limit.
     """
-    vocab = fit_vocabulary(orders, columns)
-    return vocabulary_frame(orders.sparkSession, vocab)
-
-
-def fit_vocabulary(orders: DataFrame, columns=LABEL_COLUMNS,
-                   max_values: int = DEFAULT_MAX_LOOKUP_ROWS) -> dict[str, list[str]]:
     stacked = orders.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("kv")).select("kv.*")
-    distinct = stacked.filter(F.col("value").isNotNull()).distinct()
-    rows = collect_bounded(distinct, max_values, "label vocabulary")
-    vocab: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        vocab[r["column_name"]].append(r["value"])
-    # Python orders str by code point, which is also UTF-8 byte order.
-    return {c: sorted(v) for c, v in vocab.items()}
-
+    numbered = global_positions(stacked.filter(F.col("value").isNotNull()).distinct(), ["column_name", "value"])
+    first = numbered.groupBy("column_name").agg(F.min("position").alias("first"))
+    return numbered.join(F.broadcast(first), "column_name").select(
+        "column_name", "value", (F.col("position") - F.col("first")).cast("int").alias("code"))
 
-def vocabulary_frame(spark: SparkSession, vocab: dict[str, list[str]]) -> DataFrame:
-    rows = [(c, v, i) for c, values in vocab.items() for i, v in enumerate(values)]
-    schema = T.StructType([T.StructField("column_name", T.StringType()),
-                           T.StructField("value", T.StringType()),
-                           T.StructField("code", T.IntegerType())])
-    return spark.createDataFrame(rows, schema)
 
-
-def encode_labels(df: DataFrame, column: str, vocab: list[str], out_col: str,
+def encode_labels(df: DataFrame, column: str, vocabulary: DataFrame, out_col: str,
                   fallback: int = UNSEEN_LABEL_CODE) -> DataFrame:
     """Attach the code of ``column`` from a fitted vocabulary; unseen values get
     ``fallback`` and a null value stays null."""
-    spark = df.sparkSession
-    lookup = spark.createDataFrame([(v, i) for i, v in enumerate(vocab)],
-                                   T.StructType([T.StructField(f"__v_{out_col}", T.StringType()),
-                                                 T.StructField(f"__c_{out_col}", T.IntegerType())]))
-    joined = df.join(F.broadcast(lookup), df[column] == lookup[f"__v_{out_col}"], "left")
-    code = F.when(F.col(column).isNull(), F.lit(None).cast("int")).otherwise(
-        F.coalesce(F.col(f"__c_{out_col}"), F.lit(fallback)))
-    return joined.withColumn(out_col, code).drop(f"__v_{out_col}", f"__c_{out_col}")
+    codes = vocabulary.filter(F.col("column_name") == column).select(
+        F.col("value").alias(column), F.col("code").alias(out_col))
+    code = F.when(F.col(column).isNotNull(), F.coalesce(F.col(out_col), F.lit(fallback)))
+    return attach_lookup(df, codes, column).withColumn(out_col, code)
 
 
 # ---------------------------------------------------------------- row-level features
@@ -109,20 +89,15 @@ def _timestamp(df: DataFrame, name: str):
 
 @dataclass
 class FeatureStats:
-    """Whole-table statistics the training features depend on."""
-    category_means: dict[str, float | None] = field(default_factory=dict)
-    vocabulary: dict[str, list[str]] = field(default_factory=dict)
-
-    def category_means_frame(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType([T.StructField("category", T.StringType()),
-                               T.StructField("mean_amount", T.DoubleType())])
-        return spark.createDataFrame(list(self.category_means.items()), schema)
+    """Whole-table statistics the training features depend on, as stored tables."""
+    category_means: DataFrame   # category, mean_amount
+    vocabulary: DataFrame       # column_name, value, code
 
 
-def fit_feature_stats(orders: DataFrame, max_values: int = DEFAULT_MAX_LOOKUP_ROWS) -> FeatureStats:
-    means = collect_bounded(category_mean_amounts(orders).select("category", "mean_amount"),
-                            max_values, "category means")
-    return FeatureStats({r["category"]: r["mean_amount"] for r in means}, fit_vocabulary(orders))
+def fit_feature_stats(orders: DataFrame) -> FeatureStats:
+    checkpoint_root(orders.sparkSession)
+    means = category_mean_amounts(orders).select("category", "mean_amount")
+    return FeatureStats(means.checkpoint(eager=True), label_vocabulary(orders).checkpoint(eager=True))
 
 
 ROW_HASH = "row_hash"
@@ -144,8 +119,8 @@ def training_features(orders: DataFrame, stats: FeatureStats | None = None, keep
                          "approval_lag_hours", "department_risk_score", "is_anomaly", *keep)
     df = category_ratio(vendor_frequency(base), stats)
     df = df.withColumn("approved_on_weekend", weekend_flag(_timestamp(df, "approved_at")))
-    df = encode_labels(df, "department", stats.vocabulary.get("department", []), "dept_encoded")
-    df = encode_labels(df, "category", stats.vocabulary.get("category", []), "cat_encoded")
+    df = encode_labels(df, "department", stats.vocabulary, "dept_encoded")
+    df = encode_labels(df, "category", stats.vocabulary, "cat_encoded")
     return df.select("order_id", *[feature_column(n) for n in FEATURE_NAMES], "is_anomaly", *keep)
 
 
@@ -166,34 +141,29 @@ def department_risk(df: DataFrame, lookup: DataFrame, default: float = DEFAULT_D
                     out_col: str = "department_risk_score") -> DataFrame:
     """Attach the fixed risk weight of each row's exact department from ``lookup``
     (department, risk_score); an unknown or null department gets ``default``."""
-    risk = bounded_broadcast(lookup.select(F.col("department").alias("__dept"), F.col("risk_score").alias("__risk")),
-                             what="department risk")
-    joined = df.join(risk, df["department"] == risk["__dept"], "left")
-    return joined.withColumn(out_col, F.coalesce(F.col("__risk"), F.lit(default))).drop("__dept", "__risk")
+    joined = attach_lookup(df, lookup.select("department", F.col("risk_score").alias("__risk")), "department")
+    return joined.withColumn(out_col, F.coalesce(F.col("__risk"), F.lit(default))).drop("__risk")
 
 
 def baseline_ratio(df: DataFrame, lookup: DataFrame, default: float = DEFAULT_CATEGORY_BASELINE,
                    out_col: str = "amount_to_category_ratio") -> DataFrame:
     """Divide each amount by its exact category's baseline from ``lookup`` (category,
     baseline); an unknown category or null baseline divides by ``default``."""
-    base = bounded_broadcast(lookup.select(F.col("category").alias("__cat"), F.col("baseline").alias("__base")),
-                             what="category baselines")
-    joined = df.join(base, df["category"] == base["__cat"], "left")
+    joined = attach_lookup(df, lookup.select("category", F.col("baseline").alias("__base")), "category")
     ratio = F.try_divide(F.col("amount"), F.coalesce(F.col("__base"), F.lit(default)))
-    return joined.withColumn(out_col, ratio).drop("__cat", "__base")
+    return joined.withColumn(out_col, ratio).drop("__base")
 
 
 def category_ratio(df: DataFrame, stats: FeatureStats, out_col: str = "amount_to_category_ratio") -> DataFrame:
     """Divide each amount by the whole-table mean amount of its exact category (the row,
     repeats and anomalies included in the mean); null when the mean is null or zero."""
-    means = F.broadcast(stats.category_means_frame(df.sparkSession).withColumnRenamed("category", "__cat"))
-    joined = df.join(means, df["category"] == means["__cat"], "left").drop("__cat")
+    joined = attach_lookup(df, stats.category_means, "category")
     return joined.withColumn(out_col, F.try_divide(F.col("amount"), F.col("mean_amount"))).drop("mean_amount")
 
 
 # ---------------------------------------------------------------- serving features
 
-def request_features(valid: DataFrame, vocabulary: dict[str, list[str]], risk_lookup: DataFrame,
+def request_features(valid: DataFrame, vocabulary: DataFrame, risk_lookup: DataFrame,
                      baselines: DataFrame, vendor_counts: DataFrame | None = None,
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Serving features for valid requests.
@@ -207,14 +177,15 @@ def request_features(valid: DataFrame, vocabulary: dict[str, list[str]], risk_lo
     """
     df = valid
     if vendor_counts is not None:
-        df = split_lookup_join(df, vendor_counts.select("vendor", "vendor_count"), "vendor",
-                               weight="vendor_count")
+        # Only requests that state no frequency look for their vendor.
+        df = df.withColumn("__vendor", F.when(~F.col("vendor_frequency_given"), F.col("vendor")))
+        df = split_lookup_join(df, vendor_counts.select(F.col("vendor").alias("__vendor"), "vendor_count"), "__vendor")
         df = df.withColumn("vendor_frequency", F.when(
             F.col("vendor_frequency_given"), F.col("vendor_frequency")).otherwise(
             F.coalesce(F.col("vendor_count"), F.lit(0)).cast("bigint")))
     df = baseline_ratio(df, baselines)
     df = department_risk(df, risk_lookup)
     df = df.withColumn("vendor_is_rare", rare_flag(F.col("vendor_frequency")))
-    df = encode_labels(df, "department", vocabulary.get("department", []), "dept_encoded")
-    df = encode_labels(df, "category", vocabulary.get("category", []), "cat_encoded")
+    df = encode_labels(df, "department", vocabulary, "dept_encoded")
+    df = encode_labels(df, "category", vocabulary, "cat_encoded")
     return df.select("request_id", "order_id", *[feature_column(n) for n in FEATURE_NAMES], *keep)

@@ -2,8 +2,9 @@
 
 Two rules hold throughout the package:
 
-* A table is broadcast only after its size has been checked against a hard bound
-  (:func:`collect_bounded`, :func:`bounded_broadcast`).
+* A table is broadcast only after its size has been checked against a hard bound.
+  :func:`attach_lookup` joins a larger one by a shuffle; :func:`collect_bounded` and
+  :func:`bounded_broadcast` are for tables whose size is bounded by their meaning.
 * A per-key statistic whose table grows with the data (one row per vendor, say) is
   attached with :func:`split_lookup_join`: the heaviest keys, a bounded top-k, are
   served by a broadcast join and never reach a shuffle as a hot key; all other rows
@@ -38,21 +39,41 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS, wh
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
+def attach_lookup(left: DataFrame, right: DataFrame, key: str,
+                  max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> DataFrame:
+    """Left-join ``right`` (unique on ``key``) onto every row of ``left``, at any size of both.
+
+    ``right`` should be stored or checkpointed: up to ``max_rows`` rows it is broadcast, and a
+    larger one is joined by :func:`split_lookup_join`.
+    """
+    if right.limit(max_rows + 1).count() > max_rows:
+        return split_lookup_join(left, right, key)
+    values = [c for c in right.columns if c != key]
+    return left.join(F.broadcast(right), key, "left").select(*left.columns, *values)
+
+
+def heaviest_keys(df: DataFrame, key: str, number: int) -> DataFrame:
+    """The ``number`` non-null values of ``key`` with the most rows."""
+    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+            .orderBy(F.desc("__rows")).limit(number).select(key))
+
+
 def split_lookup_join(left: DataFrame, right: DataFrame, key: str, weight: str | None = None,
                       hot_keys: int = DEFAULT_HOT_KEYS, salt_buckets: int = DEFAULT_SALT_BUCKETS,
                       hot: DataFrame | None = None) -> DataFrame:
     """Left-join ``right`` (unique on ``key``) onto every row of ``left``.
 
     ``hot`` is a bounded table of the heaviest keys with ``right``'s columns; by default
-    the ``hot_keys`` rows of ``right`` with the largest ``weight``.  Rows of ``left``
+    the ``hot_keys`` rows of ``right`` with the largest ``weight`` or, without a weight, those
+    of the keys that ``left`` holds most often.  Rows of ``left``
     with a hot key get their values from a broadcast of ``hot``; the rest from a shuffle
     join of ``right``.  Null and hot keys are spread over ``salt_buckets`` random salts
     in that shuffle, where they match nothing, so no single task receives them all.
     """
     values = [c for c in right.columns if c != key]
     if hot is None:
-        order = F.desc(weight) if weight else F.asc(key)
-        hot = right.orderBy(order).limit(hot_keys)
+        hot = (right.orderBy(F.desc(weight)).limit(hot_keys) if weight else
+               right.join(F.broadcast(heaviest_keys(left, key, hot_keys)), key, "left_semi"))
     hot_side = hot.select(F.col(key), F.lit(True).alias("__hot"),
                           *[F.col(c).alias(f"__h_{c}") for c in values])
     tagged = left.join(F.broadcast(hot_side), on=key, how="left")

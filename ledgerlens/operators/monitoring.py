@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import strict_timestamp
+from ..schemas import FEATURE_NAMES
 
 
 def _week(timestamp: str):
@@ -48,3 +49,17 @@ def possible_duplicate_payments(orders: DataFrame) -> DataFrame:
     first = same.orderBy(F.asc_nulls_last("created_at"), "order_id")
     return (bills.withColumn("orders", F.count(F.lit(1)).over(same)).filter("orders > 1")
             .withColumn("position", F.row_number().over(first).cast("long")))
+
+
+def feature_drift_by_week(served: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Per week of ``received_at`` and feature, how many training deviations the mean over the
+    served requests lies from the training mean."""
+    means = served.groupBy(_week("received_at").alias("week")).agg(
+        F.count(F.lit(1)).alias("requests"), *[F.avg(F.col(n).cast("double")).alias(n) for n in FEATURE_NAMES])
+    rows = means.select("week", "requests", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(n).alias("serving_mean")) for n in FEATURE_NAMES])))
+    # The scaler has one row per feature.
+    fitted = F.broadcast(scaler.select("feature", F.col("mean").alias("training_mean"), "scale"))
+    return rows.join(fitted, "feature", "left").select(
+        "week", "feature", "requests", "serving_mean", "training_mean",
+        ((F.col("serving_mean") - F.col("training_mean")) / F.col("scale")).alias("shift"))

@@ -27,6 +27,19 @@ def global_positions(df: DataFrame, order_cols: list, name: str = "position") ->
     return out.drop("__p", "__m", "__off")
 
 
+def running_totals(df: DataFrame, order_cols: list, columns: list[str]) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its total over the rows up to this one,
+    following ``order_cols`` (which must give a total order)."""
+    checkpoint_root(df.sparkSession)
+    tagged = df.orderBy(*order_cols).select("*", F.spark_partition_id().alias("__p")).checkpoint(eager=True)
+    sums = tagged.groupBy("__p").agg(*[F.sum(c).alias(f"__s_{c}") for c in columns])
+    earlier = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select("__p", *[F.coalesce(F.sum(f"__s_{c}").over(earlier), F.lit(0)).alias(f"__b_{c}") for c in columns])
+    within = Window.partitionBy("__p").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return tagged.join(F.broadcast(before), "__p").select(*[
+        (F.sum(c).over(within) + F.col(f"__b_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def top_positions(df: DataFrame, order_cols: list, limit: int, name: str = "position") -> DataFrame:
     """The first ``limit`` rows by ``order_cols`` with ``name`` = 1..limit.  The limit is
     taken map-side first (top-k), so the numbering window sees at most ``limit`` rows."""

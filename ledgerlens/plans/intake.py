@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import feedback, features, predictions, requests
+from ..operators import feedback, features, monitoring, predictions, requests, scaler
 from ..operators.state import upsert_state
 from ..schemas import PREDICTIONS
 from ..session import workspace
@@ -60,20 +60,27 @@ def _serving_inputs(spark, base):
     return orders, valid
 
 
-def request_features(spark: SparkSession, base: str) -> DataFrame:
-    """Serving feature vectors of valid requests with fixed category baselines."""
+def request_features(spark: SparkSession, base: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Serving feature vectors of valid requests with fixed category baselines, with the request
+    columns named in ``keep``."""
     orders, valid = _serving_inputs(spark, base)
     baselines = read_table(spark, base, "category_baselines").select(
         "category", F.col("baseline_amount").alias("baseline"))
-    return features.request_features(valid, features.fit_vocabulary(orders),
-                                     read_table(spark, base, "department_risk"), baselines)
+    return features.request_features(valid, features.label_vocabulary(orders),
+                                     read_table(spark, base, "department_risk"), baselines, keep=keep)
+
+
+def feature_drift_by_week(spark: SparkSession, base: str) -> DataFrame:
+    """How far each week's requests have moved from the orders the model is trained on."""
+    fitted = scaler.fit_scaler(features.training_features(read_table(spark, base, "purchase_orders")))
+    return monitoring.feature_drift_by_week(request_features(spark, base, keep=("received_at",)), fitted)
 
 
 def request_features_fitted(spark: SparkSession, base: str) -> DataFrame:
     """Serving feature vectors with fitted category means and real vendor counts."""
     orders, valid = _serving_inputs(spark, base)
     stats = features.fit_feature_stats(orders)
-    baselines = stats.category_means_frame(spark).select("category", F.col("mean_amount").alias("baseline"))
+    baselines = stats.category_means.select("category", F.col("mean_amount").alias("baseline"))
     counts = (orders.filter(F.col("vendor").isNotNull()).groupBy("vendor")
               .agg(F.count(F.lit(1)).alias("vendor_count")))
     return features.request_features(valid, stats.vocabulary, read_table(spark, base, "department_risk"),

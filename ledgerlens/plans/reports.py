@@ -212,3 +212,9 @@ def vendor_risk_timeline(spark: SparkSession, base: str) -> DataFrame:
 def possible_duplicate_payments(spark: SparkSession, base: str) -> DataFrame:
     """Different orders that bill the same amount for the same vendor."""
     return monitoring.possible_duplicate_payments(_orders(spark, base))
+
+
+def precision_recall_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Precision and recall of the orders' latest scores at every possible cut."""
+    return evaluation.precision_recall_curve(predictions.latest_prediction_per_order(_preds(spark, base)),
+                                             _orders(spark, base))

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import requests
-from ..operators.lookups import bounded_broadcast
 from ..schemas import ORDER_REQUESTS
-from ..session import spread_small_input
+from ..session import checkpoint_root, spread_small_input
 from ..sources import logs
 from . import file_stream, run_until_caught_up, stream_identity
 
@@ -22,9 +21,10 @@ def run_request_scoring(spark: SparkSession, model, source: str, department_risk
     from ..plans.detector import prediction_result
     from ..plans.modeling import score_requests
 
-    # The lookups are static: check and collect them once for the whole stream.
-    department_risk = bounded_broadcast(department_risk, what="department risk")
-    category_baselines = bounded_broadcast(category_baselines, what="category baselines")
+    # The lookups are static: read them once for the whole stream.
+    checkpoint_root(spark)
+    department_risk = department_risk.checkpoint(eager=True)
+    category_baselines = category_baselines.checkpoint(eager=True)
     stream = file_stream(spark, source, ORDER_REQUESTS, max_files_per_trigger)
     parsed = requests.parse_order_requests(stream)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import request_features, vendor_frequency
 from ledgerlens.operators.inject import inject_anomalies
-from ledgerlens.operators.lookups import attach_key_counts, split_lookup_join
+from ledgerlens.operators.lookups import attach_key_counts, attach_lookup, split_lookup_join
 
 
 def test_hot_key_counts_are_exact(spark):
@@ -29,6 +29,14 @@ def test_split_lookup_join_keeps_every_row(spark):
     assert dict(out.groupBy("v").count().collect()) == {1: 50, 2: 1, None: 2}
 
 
+def test_lookups_of_any_size_join_alike(spark):
+    left = spark.createDataFrame([(i, None if i % 7 == 0 else f"k{i % 5}") for i in range(60)], "id long, k string")
+    right = spark.createDataFrame([(f"k{i}", i) for i in range(1, 9)], "k string, v int")
+    broadcast, shuffled = (sorted(map(tuple, attach_lookup(left, right, "k", max_rows=n).collect())) for n in (8, 7))
+    assert broadcast == shuffled
+    assert len(broadcast) == 60 and (1, "k1", 1) in broadcast and (5, "k0", None) in broadcast
+
+
 def test_serving_vectors(spark):
     valid = spark.createDataFrame([
         (1, "PO-1", "IT", "Software", 5000.0, 24, 0, 10, False),
@@ -41,7 +49,9 @@ def test_serving_vectors(spark):
     vocab = {"department": ["Finance", "HR", "IT", "Legal", "Marketing", "Operations", "Procurement"],
              "category": ["Consulting", "Hardware", "Maintenance", "Office Supplies", "Software", "Training",
                           "Travel"]}
-    got = {r["request_id"]: r for r in request_features(valid, vocab, risk, base).collect()}
+    vocabulary = spark.createDataFrame([(c, v, i) for c, values in vocab.items() for i, v in enumerate(values)],
+                                       "column_name string, value string, code int")
+    got = {r["request_id"]: r for r in request_features(valid, vocabulary, risk, base).collect()}
     names = ["amount", "amount_to_category_ratio", "vendor_frequency", "vendor_is_rare", "approval_lag_hours",
              "approved_on_weekend", "department_risk_score", "dept_encoded", "cat_encoded"]
     expect = {1: [5000, 0.645161, 10, 0, 24, 0, 0.3, 2, 4], 2: [5000, 1.219512, 5, 0, 24, 0, 0.6, 6, 6],
