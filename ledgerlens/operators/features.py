@@ -130,11 +130,6 @@ def feature_column(name: str):
     return F.col(name).cast(types.get(name, "double")).alias(name)
 
 
-def feature_vector(df: DataFrame, names=FEATURE_NAMES):
-    """The features as one ``array<double>`` in model order."""
-    return F.array(*[F.col(n).cast("double") for n in names])
-
-
 # ---------------------------------------------------------------- lookup operators
 
 def department_risk(df: DataFrame, lookup: DataFrame, default: float = DEFAULT_DEPARTMENT_RISK,
