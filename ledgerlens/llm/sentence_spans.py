@@ -22,25 +22,59 @@ from .words import hash_strings, join_hashes, text_chunks
 SPAN_SENTENCES = 2
 SPAN_WORDS = 15
 LONG_SENTENCE = 20
+CUT_REACH = 4
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*")
-_WORDS = re.compile(r"(?:\S+\s*){1,%d}" % LONG_SENTENCE)
+_WORD = re.compile(r"\s*\S+\s*")
+
+
+def _piece_ends(words: np.ndarray, sizes: list[int]) -> list[int]:
+    """Where to cut sentences of ``sizes`` words with these hashes: after each word whose hash is
+    the least among CUT_REACH words on either side, so a passage is cut alike wherever it starts.
+
+    Only where few words recur without end would pieces be longer than 20 words; these are cut
+    after the last least hash of the second ten.
+    """
+    places = np.arange(len(words)) + CUT_REACH * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+    near = np.zeros(len(words) + CUT_REACH * (len(sizes) + 1), np.uint64)
+    near[places] = words
+    least = np.ones(len(words), bool)
+    for k in range(1, CUT_REACH + 1):
+        least &= (words < near[places - k]) & (words <= near[places + k])
+    ends, start = [], 0
+    for end in np.union1d(np.flatnonzero(least) + 1, np.cumsum(sizes)).tolist():
+        while end - start > LONG_SENTENCE:
+            start += LONG_SENTENCE - int(words[start + LONG_SENTENCE // 2:start + LONG_SENTENCE][::-1].argmin())
+            ends.append(start)
+        ends.append(end)
+        start = end
+    return ends
 
 
 def sentences(text: str) -> list[str]:
     """``text`` cut after sentence ends and line breaks, with the white space that follows, so
-    that the parts joined again are the text.  Longer sentences are cut every 20 words."""
-    parts, start = [], 0
+    that the parts joined again are the text.  Sentences of over 20 words are cut by content."""
+    parts, start, long = [], 0, {}
     for end in [m.end() for m in _SENTENCE_END.finditer(text)] + [len(text)]:
         if end > start:
             part = text[start:end]
-            if part.count(" ") < LONG_SENTENCE:
-                parts.append(part)
-            else:
-                blank = len(part) - len(part.lstrip())
-                pieces = _WORDS.findall(part, blank) or [""]
-                parts += [part[:blank] + pieces[0], *pieces[1:]]
+            if part.count(" ") >= LONG_SENTENCE and len(words := _WORD.findall(part)) > LONG_SENTENCE:
+                long[len(parts)] = words
+            parts.append(part)
             start = end
-    return parts
+    if not long:
+        return parts
+    words = [word for own in long.values() for word in own]
+    ends = _piece_ends(hash_strings(" ".join(parts[i] for i in long).lower().split()), [len(own) for own in long.values()])
+    pieces = iter(["".join(words[a:b]) for a, b in zip([0, *ends], ends)])
+    whole = []
+    for i, part in enumerate(parts):
+        left = len(part) if i in long else 0
+        if not left:
+            whole.append(part)
+        while left:
+            whole.append(next(pieces))
+            left -= len(whole[-1])
+    return whole
 
 
 def _spans(texts: list[str]) -> tuple[np.ndarray, ...]:

@@ -104,6 +104,14 @@ def test_repeated_passages_stay_where_they_stand_first(spark):
     assert sentence_spans.without_repeats(_documents(spark, [])).count() == 0
 
 
+def test_repeated_passages_without_sentence_ends(spark):
+    passage = _words(74, 60)
+    texts = [" ".join(_words(75 + before, before) + passage + _words(95, 30)) for before in (7, 20, 33)]
+    for row in sentence_spans.without_repeats(_documents(spark, texts)).collect():
+        left = [word for word in row["text"].split() if word in passage]
+        assert left == passage if row["doc_id"] == 0 else len(left) < 20
+
+
 @pytest.mark.parametrize("text", ["", "One.", "  a b.\n\n c! d", "x " * 75, "no space" * 50, "Ends?  \n"])
 def test_sentences_join_to_the_text(text):
     assert "".join(sentence_spans.sentences(text)) == text
