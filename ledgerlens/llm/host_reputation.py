@@ -2,8 +2,9 @@
 
 A host's share of bad pages is estimated from labelled pages.  Few labels say little, so each
 host's counts are added to a beta prior centred on its registered domain, whose own counts are
-added to one centred on its suffix, and that to the share of all pages.  A host is blocked only
-where even the lower bound of its estimate is too high.
+added to one centred on its suffix, and that to the share of all pages.  Hosts without labels are
+judged by their prior alone.  A host is blocked only where even the lower bound of its estimate is
+too high.
 """
 
 from __future__ import annotations
@@ -11,9 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .frames import cut
+
 PRIOR_PAGES = 10.0
 BOUND_DEVIATIONS = 1.645
 MOST_BAD = 0.5
+# Registered domain and suffix of a host: sites register below co.uk or com.au as they do below com.
+# Addresses and names without a dot have neither.
+_SITE = (r"([^.]+\.((?:ac|co|com|edu|go|gob|gouv|gov|gv|id|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}"
+         r"|[^.\d\]][^.\]]*))$")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,14 +52,13 @@ def _shrunk(groups: DataFrame, key: str, above: Column) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """``host``, ``bad_share`` and ``bad_share_least`` from ``host``, ``bad`` (0 or 1) of labelled
-    pages.  Rows without a label count for nothing."""
-    labels = F.split("host", r"\.")
-    domain = F.concat_ws(".", F.slice(labels, -2, 2))
-    hosts = (outcomes.where("bad is not null").groupBy("host")
-             .agg(F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("pages"))
-             .withColumn("domain", F.when(F.size(labels) > 1, domain).otherwise(F.col("host")))
-             .withColumn("suffix", F.element_at(labels, -1)))
+    """``host``, ``bad_share`` and ``bad_share_least`` of every host from ``host``, ``bad`` (0, 1 or
+    null) of pages.  Pages without a label count for nothing."""
+    name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
+    domain = F.regexp_extract(name, _SITE, 1)
+    hosts = cut(outcomes.groupBy("host").agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("pages"))
+                .withColumn("domain", F.when(domain != "", domain).otherwise(name))
+                .withColumn("suffix", F.regexp_extract(name, _SITE, 2)))
 
     def level(*keys: str) -> DataFrame:
         return hosts.groupBy(*keys).agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
@@ -71,9 +77,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], mos
     """Per page ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share``.
 
     ``outcomes`` holds ``url`` and ``bad`` (0, 1 or null) of labelled pages.  A rule's verdict
-    goes before the host's; a host without labels, an empty one included, is allowed.
+    goes before the host's.
     """
-    known = host_reputation(outcomes.select(url_host(F.col("url")).alias("host"), F.col("bad").cast("int").alias("bad")))
+    unlabelled = pages.select("url", F.lit(None).cast("int").alias("bad"))
+    known = host_reputation(outcomes.select("url", F.col("bad").cast("int").alias("bad")).unionByName(unlabelled)
+                            .select(url_host(F.col("url")).alias("host"), "bad"))
     judged = (pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
               .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
               .join(known, "host", "left"))

@@ -199,6 +199,17 @@ def test_urls_by_rule_and_reputation(spark):
     assert (rows[0]["host"], rows[0]["path"], rows[7]["host"]) == ("www.example.com", "/en/1", "")
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    verdicts = {"new.bad.org": "block", "new.good.org": "allow", "a.bad.co.uk:80": "block", "other.co.uk": "allow",
+                "new.net": "allow", "10.0.0.9": "allow", "localhost": "allow"}
+    pages = spark.createDataFrame([(i, f"http://{host}/") for i, host in enumerate(verdicts)], "page_id long, url string")
+    outcomes = [(f"http://{host}/{i}", bad) for i in range(60) for host, bad in
+                (("www.bad.org", 1), ("www.good.org", 0), ("www.bad.co.uk", 1), ("www.good.co.uk", 0), ("fine.com", 0))]
+    rows = host_reputation.judge_urls(pages, spark.createDataFrame(outcomes, "url string, bad int"), {}).collect()
+    assert {r["host"]: r["verdict"] for r in rows} == verdicts
+    assert all(0 < r["bad_share"] < 1 for r in rows)
+
+
 def test_classifiers_on_held_out_documents(spark):
     texts = [_prose(seed, 60) + (" $$$ ###" * 20 if seed % 2 else "") + (" zzvileness." if seed % 3 == 0 else "")
              for seed in range(400)] + [None, ""]
