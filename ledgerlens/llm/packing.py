@@ -3,8 +3,9 @@
 Each sequence is filled greedily with the longest piece that still fits.  Its smallest piece
 then makes way for two waiting ones if together they fill the widened gap better.  Only
 lengths matter for that, so texts are tokenised where they lie and a few numbers per piece
-are grouped.  Documents are dealt to groups of tens of thousands by a hash; each group is
-packed by itself, which costs at most about one unfilled sequence per group.
+are grouped.  Full pieces are sequences of their own.  The others, at most one per document, are
+dealt to groups of tens of thousands by a hash; each group is packed by itself, which costs at
+most about one unfilled sequence per group.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .frames import stored
 from .tokens import encoded_texts, ids_crc32
 
 SEQUENCE_TOKENS = 2048
@@ -101,14 +103,19 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = SEQUEN
                    group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Per piece of every document ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``,
     and its ``sequence_id`` and ``offset`` there.  No row is dropped: empty texts are pieces
-    of one token, repeated rows are packed each by itself, an empty table gives no rows."""
+    of one token, repeated rows are packed each by itself, an empty table gives no rows.
+    Sequences of one full piece have odd numbers, the others even ones."""
     groups = max(1, round(documents.count() / group_documents))
 
     def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["doc_id", "piece"], ignore_index=True)
         bins, offsets = best_two_fit(pieces["length"].to_numpy(), capacity)
-        return pieces.drop(columns="pack_group").assign(sequence_id=bins * groups + key[0], offset=offsets)
-
-    pieces = document_pieces(documents, vocabulary, capacity)
-    grouped = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return grouped.groupBy("pack_group").applyInPandas(pack, PIECE_SCHEMA + ", sequence_id long, offset long")
+        return pieces.drop(columns="pack_group").assign(sequence_id=2 * (bins * groups + key[0]), offset=offsets)
+
+    pieces = stored(document_pieces(documents, vocabulary, capacity), "pieces")
+    full = F.col("length") == capacity
+    alone = pieces.where(full).withColumns({"sequence_id": 2 * F.monotonically_increasing_id() + 1,
+                                            "offset": F.lit(0).cast("long")})
+    grouped = pieces.where(~full).withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    packed = grouped.groupBy("pack_group").applyInPandas(pack, PIECE_SCHEMA + ", sequence_id long, offset long")
+    return packed.unionByName(alone)

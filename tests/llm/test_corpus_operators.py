@@ -158,6 +158,20 @@ def test_packing_keeps_every_token_once(spark):
     assert sum(row["length"] for row in rows) == total and len(sequences) <= -(-total // 256) + 2
 
 
+def test_full_pieces_are_not_grouped(spark, monkeypatch):
+    fit = packing.best_two_fit
+
+    def fit_short_ones(lengths, capacity):
+        assert len(lengths) <= 2 and lengths.max() < capacity
+        return fit(lengths, capacity)
+
+    monkeypatch.setattr(packing, "best_two_fit", fit_short_ones)
+    rows = packing.pack_documents(_documents(spark, [_prose(81, 900), "a"]), vocabulary_path(), capacity=64).collect()
+    full = [r["sequence_id"] for r in rows if r["length"] == 64]
+    assert len(full) > 10 and len(set(full)) == len(full)
+    assert not set(full) & {r["sequence_id"] for r in rows if r["length"] < 64}
+
+
 def test_vector_links_equal_brute_force(spark):
     source = np.random.default_rng(4)
     centres = source.normal(size=(6, 16))
