@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import workspace
-from . import (decontaminate, host_reputation, packing, page_text, quality_trees, sentence_spans, shingle_join,
-               token_files, toxicity, vector_links)
+from . import (decontaminate, host_reputation, packing, page_text, pivot_clusters, quality_trees, sentence_spans,
+               shingle_join, source_divergence, token_counts, token_files, toxicity, vector_links)
 from .frames import table
 from .tokens import vocabulary_path
 
@@ -85,3 +85,18 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Pack every document into sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, base, "documents"), vocabulary_path())
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far each language's sources differ in their words, and by which ones."""
+    return source_divergence.source_divergence(table(spark, base, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Assign every embedding to one of eight clusters."""
+    return pivot_clusters.cluster_vectors(table(spark, base, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Count the tokens of every document's whole text."""
+    return token_counts.with_token_counts(table(spark, base, "documents"), vocabulary_path(name="word_bpe_49k.json"))

@@ -25,9 +25,9 @@ _LOOSE_SPACE = re.compile(r"\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, by default the folder TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY_FILE) -> str:
+    """The vocabulary file ``name`` in ``folder``, by default the folder TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 class _WordTable(dict):
