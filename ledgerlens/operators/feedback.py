@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import FEEDBACK_LABELS
-from ..sources.files import path_exists
-from ..sources.logs import read_feedback_log
+from ..sources.logs import log_exists, read_feedback_log
 from .ordering import global_positions
 from .predictions import _micros
 
@@ -58,7 +57,7 @@ def latest_feedback_per_order(valid: DataFrame) -> DataFrame:
 def feedback_backlog(spark: SparkSession, log_path: str) -> DataFrame:
     """Verdicts waiting for the next retraining, with the retrain status message."""
     schema = "status string, feedback_count bigint"
-    if not path_exists(spark, log_path):
+    if not log_exists(spark, log_path):
         return spark.createDataFrame([("no feedback yet", 0)], schema)
     log = read_feedback_log(spark, log_path)
     return log.agg(F.lit("retraining scheduled").alias("status"),

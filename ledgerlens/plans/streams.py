@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import PREDICTION_RESULT
-from ..sources.files import path_exists
 from ..session import workspace
 from ..sources import logs
 from ..sources.tables import read_table, table_path
@@ -39,7 +38,4 @@ def score_request_stream(spark: SparkSession, base: str) -> DataFrame:
     run_request_scoring(spark, model, table_path(base, "order_requests"), read_table(spark, base, "department_risk"),
                         read_table(spark, base, "category_baselines"), f"{ws}/predictions", f"{ws}/results",
                         f"{ws}/rejects", f"{ws}/checkpoint")
-    if not path_exists(spark, f"{ws}/results"):
-        return spark.createDataFrame([], PREDICTION_RESULT)
-    results = spark.read.schema(PREDICTION_RESULT).parquet(f"{ws}/results")
-    return results.select(*[f.name for f in PREDICTION_RESULT.fields])
+    return logs.read_log(spark, f"{ws}/results", PREDICTION_RESULT)

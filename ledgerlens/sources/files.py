@@ -3,6 +3,8 @@ Hadoop-compatible store (HDFS, object stores, local disk)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,13 +26,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, False)
+    """Create a small file, which readers see whole or not at all; fails if it already exists."""
+    folder, _, name = path.rpartition("/")
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        fs.delete(draft, False)
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -55,3 +62,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and time of the last change of every file at or below ``path``."""
+    fs, hpath = _fs(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return sorted(found)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timestamps import is_valid_timestamp_text, strict_timestamp
 from ..schemas import ORDER_COLUMNS, RAW_ORDERS, TIMESTAMP_FORMAT, TYPED_ORDERS
+from .versions import current_version, new_version, publish_version, read_versioned, replace_table
 
 REJECT_COLUMN = "reject_reason"
 
@@ -42,13 +43,18 @@ def type_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_orders(spark: SparkSession, raw_path: str, orders_path: str, quarantine_path: str) -> DataFrame:
-    """Type the raw export, replace the order table at ``orders_path`` and write rejects to
+    """Type the raw export, replace the order table at ``orders_path`` and the rejects at
     ``quarantine_path``.  Returns the order table as stored.  Prediction and feedback logs
     are separate folders and are not touched."""
     typed, rejected = type_orders(read_raw_orders(spark, raw_path))
-    typed.write.mode("overwrite").parquet(orders_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.schema(TYPED_ORDERS).parquet(orders_path)
+    replace_table(rejected, quarantine_path)
+    replace_table(typed, orders_path)
+    return read_orders(spark, orders_path)
+
+
+def read_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the order table at ``path``."""
+    return read_versioned(spark, path, TYPED_ORDERS)
 
 
 # CSV options that keep texts exact: no trimming, quotes where needed, null as an empty
@@ -73,13 +79,19 @@ _EMPTY_MARK = "\u0000"
 
 
 def write_orders_csv(typed: DataFrame, path: str) -> None:
-    """Write typed orders as a CSV folder with a header, replacing any earlier export."""
-    typed.select(*ORDER_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    """Write typed orders as a CSV folder with a header, replacing any earlier export once it is
+    complete.  ``versions.current_version`` names the folder for other tools."""
+    version = new_version(path)
+    typed.select(*ORDER_COLUMNS).write.options(**_CSV_OPTIONS).csv(version)
+    publish_version(typed.sparkSession, path, version)
 
 
 def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported CSV folder back with the declared typed schema."""
+    """Read the current CSV export at ``path`` back with the declared typed schema."""
+    version = current_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], TYPED_ORDERS)
     rows = (spark.read.schema(TYPED_ORDERS).options(**_CSV_OPTIONS)
-            .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").csv(path))
+            .option("emptyValue", _EMPTY_MARK).option("mode", "FAILFAST").csv(version))
     return rows.select(*[F.when(F.col(f.name) != _EMPTY_MARK, F.col(f.name)).when(F.col(f.name).isNotNull(), "").alias(f.name)
                          if f.dataType.typeName() == "string" else F.col(f.name) for f in TYPED_ORDERS.fields])

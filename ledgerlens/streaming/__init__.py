@@ -5,14 +5,16 @@ restarted stream neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..sources import logs
 from ..sources.files import is_file, path_exists, read_text, write_text
 
-
 FILES_PER_BATCH = 1000
 
 
@@ -37,6 +39,28 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
     return read_text(spark, path)
 
 
+def follow_log(spark: SparkSession, path: str, schema: T.StructType, handle: Callable[[DataFrame, int], None],
+               checkpoint: str) -> None:
+    """Give ``handle`` the rows that finished appends have added to the log at ``path`` since the
+    stream with this ``checkpoint`` last ran, with the number of the micro-batch.  The stream reads
+    the log's manifests, so rows of unfinished attempts never reach it."""
+    manifests = (spark.readStream.schema(logs.MANIFEST).option("maxFilesPerTrigger", FILES_PER_BATCH)
+                 .json(logs.manifest_folder(path)))
+
+    def read(listed: DataFrame, batch_id: int) -> None:
+        folders = [row["folder"] for row in listed.collect()]
+        handle(logs.read_folders(listed.sparkSession, path, folders, schema).select(schema.names), batch_id)
+
+    run_until_caught_up(manifests.writeStream.foreachBatch(read).option("checkpointLocation", checkpoint))
+
+
+def stop_between_batches(query, poll_seconds: float = 0.2) -> None:
+    """Stop a running stream once it has finished the micro-batch it is working on."""
+    while query.isActive and query.status["isTriggerActive"]:
+        time.sleep(poll_seconds)
+    query.stop()
+
+
 def run_until_caught_up(writer) -> None:
     """Start a stream that processes everything available now and wait for it to finish."""
     query = writer.trigger(availableNow=True).start()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.feedback import latest_feedback_per_order, merge_verdict_state, validate_feedback
@@ -11,6 +12,7 @@ from ledgerlens.plans.intake import PREDICTION_STATE, VERDICT_STATE
 from ledgerlens.schemas import FEEDBACK_REQUESTS, PREDICTIONS
 from ledgerlens.sources import logs
 from ledgerlens.sources.tables import scan_log
+from ledgerlens.streaming import follow_log
 
 T0 = dt.datetime(2026, 1, 1, 9, 0, 0)
 
@@ -80,23 +82,66 @@ def test_empty_batches_leave_a_readable_log(spark, scratch):
     assert (row["status"], row["feedback_count"]) == ("retraining scheduled", 0)
 
 
-def test_interrupted_append_is_replaced(spark, scratch):
-    from ledgerlens.sources.files import write_text
-    path = f"{scratch}/log"
+def _stop_before_commit(monkeypatch, module):
+    """Let an attempt write all its rows and fail just before it would make them count."""
+    def fail(*_):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(module, "write_text", fail)
+
+
+def test_rerun_with_other_stamps_gives_exactly_its_own_rows(spark, scratch, monkeypatch):
+    path, seen = f"{scratch}/log", []
     batch = _preds(spark)
     logs.append_predictions(batch, path, "b0")
-    # An attempt that stopped after some of its rows had landed.
-    write_text(spark, f"{path}/_pending/b1", "b1")
-    batch.limit(2).withColumn("batch_id", F.lit("b1")).withColumn("day", F.to_date("timestamp")) \
-        .write.mode("append").partitionBy("batch_id", "day").parquet(path)
+
+    def follow():
+        seen.clear()
+        follow_log(spark, path, PREDICTIONS, lambda rows, _: seen.extend(rows.collect()), f"{scratch}/follower")
+
+    follow()
+    assert len(seen) == 6
+    with monkeypatch.context() as patch:
+        _stop_before_commit(patch, logs)
+        with pytest.raises(RuntimeError):
+            logs.append_predictions(batch, path, "b1")
     assert logs.read_predictions_log(spark, path).count() == 6
-    assert logs.append_predictions(batch, path, "b1")
+    # The next attempt comes a day later and has fewer rows.
+    later = batch.limit(4).withColumn("timestamp", F.col("timestamp") + F.expr("INTERVAL 1 DAY")).checkpoint()
+    assert logs.append_predictions(later, path, "b1")
     assert not logs.append_predictions(batch, path, "b1")
-    assert logs.read_predictions_log(spark, path).count() == 12
+    log = logs.read_predictions_log(spark, path)
+    assert sorted(log.collect(), key=repr) == sorted(batch.collect() + later.collect(), key=repr)
+    follow()
+    assert sorted(seen, key=repr) == sorted(later.collect(), key=repr)
+    follow()
+    assert not seen
 
 
-def test_unfinished_state_version_is_overwritten(spark, scratch):
-    path, batch = f"{scratch}/state", _preds(spark)
-    batch.write.parquet(f"{path}/v00000001")
-    state = upsert_state(spark, path, batch, "a", merge_prediction_state, PREDICTION_STATE)
-    assert state.count() == 3
+def test_log_is_read_from_a_day_on(spark, scratch):
+    path = f"{scratch}/log"
+    logs.append_predictions(_preds(spark), path, "b0")
+    recent = logs.read_predictions_log(spark, path, since=T0.date())
+    assert recent.count() == 5 and len(recent.inputFiles()) < len(logs.read_predictions_log(spark, path).inputFiles())
+    assert logs.read_predictions_log(spark, path, since=dt.date(2027, 1, 1)).count() == 0
+
+
+def test_rows_without_a_timestamp_stay_in_the_log(spark, scratch):
+    rows = spark.createDataFrame([("PO-1", 1, -0.2, "Critical", None), ("PO-2", 0, 0.2, "Low", T0)], PREDICTIONS)
+    logs.append_predictions(rows, f"{scratch}/log", "b0")
+    assert sorted(logs.read_predictions_log(spark, f"{scratch}/log").collect()) == sorted(rows.collect())
+
+
+def test_small_batches_rewrite_only_their_parts_of_the_state(spark, scratch, monkeypatch):
+    from ledgerlens.operators import state as states
+    path = f"{scratch}/state"
+    many = spark.createDataFrame([(f"PO-{i}", 0, 0.1, "Low", T0) for i in range(200)], PREDICTIONS)
+    before = set(upsert_state(spark, path, many, "a", merge_prediction_state, PREDICTION_STATE).inputFiles())
+    with monkeypatch.context() as patch:
+        _stop_before_commit(patch, states)
+        with pytest.raises(RuntimeError):
+            upsert_state(spark, path, _preds(spark), "b-1", merge_prediction_state, PREDICTION_STATE)
+    assert set(states.read_state(spark, path, PREDICTION_STATE).inputFiles()) == before
+    one = _preds(spark).filter("order_id = 'PO-1'")
+    after = upsert_state(spark, path, one, "b-1", merge_prediction_state, PREDICTION_STATE)
+    assert after.count() == 200 and after.filter("order_id = 'PO-1'").first()["times_scored"] == 4
+    assert len(before - set(after.inputFiles())) == 1

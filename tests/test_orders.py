@@ -45,3 +45,26 @@ def test_csv_keeps_empty_texts(spark, scratch):
     df = spark.createDataFrame(rows, TYPED_ORDERS)
     write_orders_csv(df, f"{scratch}/csv")
     assert sorted(read_orders_csv(spark, f"{scratch}/csv").collect()) == sorted(df.collect())
+
+
+def test_failed_replace_keeps_the_old_rows(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from ledgerlens.schemas import TYPED_ORDERS
+    from ledgerlens.sources.orders import read_orders
+    from ledgerlens.sources.versions import replace_table, superseded_versions
+    typed, _ = type_orders(_raw(spark))
+    before = sorted(typed.collect(), key=repr)
+    replace_table(typed, f"{scratch}/orders")
+    write_orders_csv(typed, f"{scratch}/csv")
+    failing = typed.withColumn("approver", F.when(F.col("order_id") == "PO-000004", F.raise_error(F.lit("stopped"))).otherwise("x"))
+    for write, read, path in ((replace_table, read_orders, "orders"), (write_orders_csv, read_orders_csv, "csv")):
+        with pytest.raises(Exception, match="stopped"):
+            write(failing, f"{scratch}/{path}")
+        assert sorted(read(spark, f"{scratch}/{path}").collect(), key=repr) == before
+    # A table can be replaced by rows computed from itself.
+    replace_table(read_orders(spark, f"{scratch}/orders").limit(1), f"{scratch}/orders")
+    assert read_orders(spark, f"{scratch}/orders").count() == 1
+    assert len(superseded_versions(spark, f"{scratch}/orders")) == 2
+    assert read_orders(spark, f"{scratch}/none").schema == TYPED_ORDERS

@@ -52,7 +52,7 @@ def test_feedback_stream_equals_batch(spark, scratch):
     valid, rejected = validate_feedback(df)
     got = sorted(map(tuple, logs.read_feedback_log(spark, log).collect()), key=repr)
     assert got == sorted(map(tuple, valid.collect()), key=repr)
-    assert spark.read.parquet(quarantine).count() == rejected.count()
+    assert logs.read_log(spark, quarantine).count() == rejected.count()
 
 
 def test_request_stream_equals_batch_scoring_after_restart(spark, scratch):
@@ -94,8 +94,8 @@ def test_request_stream_equals_batch_scoring_after_restart(spark, scratch):
     logged = sorted((r["order_id"], r["is_anomaly"], r["anomaly_score"])
                     for r in logs.read_predictions_log(spark, out["log"]).collect())
     assert logged == expected and len(logged) == 30
-    assert spark.read.parquet(out["results"]).count() == 30
-    assert spark.read.parquet(out["rejects"]).count() == 2
+    assert logs.read_log(spark, out["results"]).count() == 30
+    assert logs.read_log(spark, out["rejects"]).count() == 2
 
 
 def test_streams_read_single_files_and_folders(spark, scratch):
