@@ -60,7 +60,10 @@ def test_whole_objects_extra_fields_and_line_ends(spark):
     good = ('{"order_id":"PO-1","vendor":"V","department":"IT","category":"Travel","amount":%s,'
             '"approval_lag_hours":3,"approved_on_weekend":0%s}')
     bodies = {good % ("1.5", ""): None, good % ("1.5", "") + " trailing": "malformed json",
-              good % ("1.5", "") * 2: "malformed json", good % ("1.5", ',"x":1,"x":2'): None,
+              good % ("1.5", "") * 2: "malformed json", good % ("1.5", "") + ',"note":"x"': "malformed json",
+              good % ("1.5", "") + "," + good % ("2", ""): "malformed json", good % ("1.5", "") + '],"end":1}': "malformed json",
+              "": "malformed json", "null": "malformed json", "{}": "missing field", good % ("1.5", "") + ",": "malformed json",
+              good % ("1.5", ',"x":1,"x":2'): None,
               good % ('"12\\n"', ""): "bad type", "[1]": "malformed json", " " + good % ("2", "") + "\n": None}
     rows = [(i, dt.datetime(2026, 1, 1), "api", body) for i, body in enumerate(bodies)]
     parsed = parse_order_requests(spark.createDataFrame(rows, ORDER_REQUESTS)).orderBy("request_id").collect()
