@@ -54,6 +54,21 @@ def latest_feedback_per_order(valid: DataFrame) -> DataFrame:
     return merge_verdict_state(None, valid)
 
 
+GIVEN_LABEL = "given_label"
+CONFIRMED_FRAUD = "confirmed_fraud"
+
+
+def correct_labels(orders: DataFrame, current_verdicts: DataFrame) -> DataFrame:
+    """``orders`` with ``is_anomaly`` as reviewers see it: 1 for an order whose current verdict is
+    fraud, 0 for a false positive, else as given.  Adds the label that was given and whether fraud
+    is confirmed."""
+    verdicts = current_verdicts.select("order_id", (F.col("label") == "true_fraud").alias(CONFIRMED_FRAUD))
+    given = F.col("is_anomaly")
+    return (orders.join(verdicts, "order_id", "left")
+            .withColumns({GIVEN_LABEL: given, "is_anomaly": F.coalesce(F.col(CONFIRMED_FRAUD).cast("int"), given),
+                          CONFIRMED_FRAUD: F.coalesce(CONFIRMED_FRAUD, F.lit(False))}))
+
+
 def feedback_backlog(spark: SparkSession, log_path: str) -> DataFrame:
     """Verdicts waiting for the next retraining, with the retrain status message."""
     schema = "status string, feedback_count bigint"

@@ -3,10 +3,14 @@ risk recomputation, reviewer advice and daily monitoring counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.risk import anomaly_flag, review_action, risk_level
+from ..sources import logs
 from .ordering import top_positions
 
 LOG_COLUMNS = ["order_id", "is_anomaly", "anomaly_score", "risk_level", "timestamp"]
@@ -41,6 +45,35 @@ def list_anomalies(predictions: DataFrame, limit: int | None = 50,
     return ranked.select(F.col("position").cast("int").alias("position"), *LOG_COLUMNS)
 
 
+def _newest_page(rows_since: Callable[[dt.date | None], DataFrame], days: list[dt.date], limit: int,
+                 risk_level_filter: str | None) -> DataFrame:
+    """:func:`list_anomalies` over only as many of the newest ``days`` as fill the page: the last
+    one, then twice as many each time."""
+    newest, span = sorted(days, reverse=True), 1
+    while span < len(newest):
+        recent = rows_since(newest[span - 1])
+        if flagged_predictions(recent, risk_level_filter).limit(limit).count() == limit:
+            return list_anomalies(recent, limit, risk_level_filter)
+        span *= 2
+    return list_anomalies(rows_since(None), limit, risk_level_filter)
+
+
+def newest_logged_anomalies(spark: SparkSession, log_path: str, limit: int = 50,
+                            risk_level_filter: str | None = None) -> DataFrame:
+    """The newest flagged predictions of a prediction log; opens the folders of the newest days only."""
+    days = {day for day, _ in logs.log_folders(spark, log_path) if day}
+    return _newest_page(lambda since: logs.read_predictions_log(spark, log_path, since=since), list(days), limit, risk_level_filter)
+
+
+def newest_anomalies(predictions: DataFrame, limit: int = 50, risk_level_filter: str | None = None) -> DataFrame:
+    """The newest flagged predictions of a table written mostly in the order of time.  One column
+    is read to find its days; of the rest only the parts that hold the newest ones."""
+    day = F.to_date("timestamp")
+    days = [row[0] for row in predictions.select(day).distinct().collect() if row[0]]
+    return _newest_page(lambda since: predictions.filter(F.col("timestamp") >= F.lit(since).cast("timestamp_ntz"))
+                        if since else predictions, days, limit, risk_level_filter)
+
+
 def page_risk_share(page: DataFrame) -> DataFrame:
     """Count and share of each risk level on a page of listed predictions."""
     counts = page.groupBy("risk_level").agg(F.count(F.lit(1)).alias("count"))

@@ -118,12 +118,12 @@ def flagged_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def list_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """The 50 newest flagged predictions."""
-    return predictions.list_anomalies(_preds(spark, base), 50, None)
+    return predictions.newest_anomalies(_preds(spark, base), 50)
 
 
 def flagged_page_risk_share(spark: SparkSession, base: str) -> DataFrame:
     """Risk level shares on the page of the 200 newest flagged predictions."""
-    page = predictions.list_anomalies(_preds(spark, base), 200, None)
+    page = predictions.newest_anomalies(_preds(spark, base), 200)
     return predictions.page_risk_share(page)
 
 
