@@ -9,6 +9,7 @@ article stay even where the neighbour carries the same article.
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from bisect import bisect_left
@@ -23,71 +24,110 @@ from ..operators.ordering import global_positions
 from .host_reputation import url_host, url_path
 from .words import hash_strings, text_chunks
 
+# An element is closed by its own tag if that ends in a slash which is no part of a value.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b"
+    r"(?:/>|(?:[^>\"'/]++|/(?!>)|\"[^\"]*\"|'[^']*')*+(?:(?<=[\s\"'])/>|.*?(?:</\1\s*>|\Z)))"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>?"
     r"|<[!?/][^>]*>?|([^<]+|<)", re.I | re.S)
-_MARKS = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements whose text runs on within a line.
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in the names of others, that hold no article text.
+# Elements that hold no article text.
 _FRAME = set("nav footer aside form button select menu dialog head object video audio canvas".split())
-_FRAME_NAMES = set("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-                   "complementary consent contentinfo cookie cookies discussion disqus footer gdpr menu modal nav navbar "
-                   "navigation newsletter notice notification pagination popup promo promoted promotion recommended "
-                   "related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
-                   "subscription toolbar widget".split())
+# Words in the names of such blocks: what readers write, and other matter.
+_COMMENT_NAMES = set("comment comments discussion disqus replies reply respond".split())
+_FRAME_NAMES = _COMMENT_NAMES | set(
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies footer gdpr menu modal nav navbar navigation newsletter notice notification pagination popup promo "
+    "promoted promotion recommended related search share sharing sidebar signup skip social sponsor sponsored subscribe "
+    "subscription toolbar widget widgets".split())
 _MASTHEAD_NAMES = {"banner", "header", "masthead", "topbar"}
-FRAME, BODY, MAIN, ARTICLE = "0123"
+# Words that say only where a block stands or what it is made of.
+_LAYOUT_NAMES = set(
+    "area article articles bar block body bottom box btn button buttons card center col column container content entry form "
+    "global group icons info inner item items left links list main outer page panel post posts primary region right row "
+    "secondary section site slot stories sticky text top unit wrap wrapper".split())
+FRAME, BODY, MAIN, ARTICLE, DOUBTFUL = "0123?"
 COPY_SHARE = 0.8
 
 
-def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
+@functools.lru_cache(maxsize=10_000)
+def _frame_words(name: str) -> frozenset[str]:
+    """The words by which a class or id names a block of the page's frame.  All its words must
+    speak of frame or layout: ``related-posts`` does, ``related-work`` and ``share-price`` do not."""
+    words = {word.lower() for word in _NAME_WORDS.findall(name)}
+    known = words <= _FRAME_NAMES | _MASTHEAD_NAMES | _LAYOUT_NAMES
+    return frozenset(words & (_FRAME_NAMES | _MASTHEAD_NAMES)) if known else frozenset()
+
+
+def _place_inside(tag: str, attributes: str, in_article: bool) -> str | None:
+    """FRAME if an element holds no article text, DOUBTFUL if only its name says so, else null."""
     if tag in _FRAME or tag == "header" and not in_article:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    names = set(re.split(r"[^a-z]+", " ".join(a or b or c for a, b, c in _MARKS.findall(attributes)).lower()))
-    return bool(names & _FRAME_NAMES or not in_article and names & _MASTHEAD_NAMES)
+        return FRAME
+    if not attributes or tag in ("html", "body", "main", "article"):
+        return None
+    own = {name.lower(): html.unescape(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in own or own.get("aria-hidden", "").lower() == "true" or _NOT_SHOWN.search(own.get("style", "")):
+        return FRAME
+    names = [*own.get("class", "").split(), own.get("id", ""), own.get("role", ""), own.get("aria-label", "")]
+    words = set().union(*map(_frame_words, names))
+    if in_article:
+        words -= _MASTHEAD_NAMES - _FRAME_NAMES
+    if not words:
+        return None
+    return DOUBTFUL if in_article and not words & _COMMENT_NAMES else FRAME
 
 
 def page_lines(page: str) -> tuple[list[str], str]:
     """The lines of text of ``page``, a line to a block, and for each one where it stands:
-    in the page's frame, its body, its main part or an article."""
+    in the page's frame, its body, its main part or an article.
+
+    A block inside an article that only its name calls part of the frame is believed to be one
+    unless such blocks hold more text outside links than all the rest of the article."""
     lines, places, parts = [], [], []
-    frame, depth = "", 0
-    articles = mains = 0
+    frame, depth, inside = "", 0, FRAME
+    articles = mains = links = linked = 0
 
     def end_line() -> None:
+        nonlocal linked
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
             lines.append(text)
-            places.append(FRAME if frame else ARTICLE if articles else MAIN if mains else BODY)
+            own = FRAME if inside == DOUBTFUL and 2 * linked > len(text) else inside
+            places.append(own if frame else ARTICLE if articles else MAIN if mains else BODY)
+        linked = 0
 
     for token in _TOKEN.finditer(page):
         raw, closing, tag, attributes, text = token.groups()
         if text:
             parts.append(html.unescape(text) if "&" in text else text)
+            linked += len(text) if links else 0
         elif tag:
             tag = tag.lower()
+            whole = tag in _VOID or attributes[-1:] == "/" and attributes[-2:-1] in ("", " ", "\n", "\t", '"', "'")
+            place = None if frame or closing or whole else _place_inside(tag, attributes, articles > 0)
             if tag == "br":
                 parts.append(" ")
-            elif tag not in _INLINE or frame == tag or attributes and not frame and _is_frame(tag, attributes, articles > 0):
+            elif tag not in _INLINE or frame == tag or place:
                 end_line()
+            if tag == "a" and not whole:
+                links = 0 if closing else 1
             if frame and not closing and tag in ("article", "main", "body") and frame != tag:
                 frame = ""  # an element that was never closed ends here
+            if whole:
+                continue
             if frame:
                 depth += (tag == frame) * (-1 if closing else 1)
                 frame = frame if depth else ""
-            elif not closing and tag not in _VOID and _is_frame(tag, attributes, articles > 0):
-                frame, depth = tag, 1
+            elif place:
+                frame, depth, inside = tag, 1, place
             elif tag == "article":
                 articles = max(0, articles + (-1 if closing else 1))
             elif tag == "main":
@@ -95,7 +135,11 @@ def page_lines(page: str) -> tuple[list[str], str]:
         elif raw:
             end_line()
     end_line()
-    return lines, "".join(places)
+    size = dict.fromkeys((ARTICLE, DOUBTFUL), 0)
+    for line, place in zip(lines, places):
+        if place in size:
+            size[place] += len(line)
+    return lines, "".join(places).replace(DOUBTFUL, ARTICLE if size[DOUBTFUL] > size[ARTICLE] else FRAME)
 
 
 def common_lines(own: np.ndarray, other: np.ndarray) -> list[int]:
@@ -170,7 +214,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
                           F.when(F.col("host_before") == F.col("host"), F.col("id_before"))
                           .when(F.col("host_after") == F.col("host"), F.col("id_after")).alias("page_id")))
     hashes = pages.mapInPandas(hash_lines, "page_id long, hashes binary")
-    other_lines = neighbours.join(hashes, "page_id").select(F.col("of_page").alias("page_id"), "hashes")
+    # Rows that share a page_id have one neighbour between them.
+    other_lines = (neighbours.join(hashes, "page_id").groupBy(F.col("of_page").alias("page_id"))
+                   .agg(F.min("hashes").alias("hashes")))
     lines = pages.mapInPandas(parse, "page_id long, url string, lines string, places string")
     return (lines.join(other_lines, "page_id", "left")
             .mapInPandas(compare, "page_id long, url string, text string, n_chars long"))

@@ -50,8 +50,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # A special token's name inside a document is ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        # The library takes special tokens out of a text first and encodes what lies between.
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         vocabulary = self._tokenizer.get_vocab()
         self._starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -95,6 +96,16 @@ class TextEncoder:
         self._begin = np.concatenate([self._begin, self._begin[-1] + np.cumsum(lengths)])
         self._ids = np.concatenate([self._ids, ids])
 
+    def _words(self, text: str) -> list:
+        """The keys under which the words of ``text`` stand in the table."""
+        pieces = [piece for piece in self._special.split(text) if piece] if self._special else [text]
+        words = []
+        for piece in pieces or [""]:
+            parts = _SINGLE_SPACE.split(piece) if _LOOSE_SPACE.search(piece) else piece.split(" ")
+            parts[0] = (parts[0],)
+            words += parts
+        return words
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after another, each text closed by END_OF_DOCUMENT, and the
         number of ids of each text with that one."""
@@ -102,10 +113,9 @@ class TextEncoder:
             self._forget()
         words, counts = [], np.empty(len(texts), np.int64)
         for i, text in enumerate(texts):
-            parts = _SINGLE_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-            counts[i] = len(parts)
-            parts[0] = (parts[0],)
-            words += parts
+            own = self._words(text)
+            counts[i] = len(own)
+            words += own
         rows = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
         if self._known.new:
             self._learn()

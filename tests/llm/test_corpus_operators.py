@@ -7,11 +7,12 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerlens.llm import (decontaminate, host_reputation, packed_words, packing, page_text, quality_trees,
                             sentence_spans, shingle_join, token_files, toxicity, vector_links)
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.tokens import text_encoder, vocabulary_path
+from ledgerlens.llm.tokens import vocabulary_path
 
 DOCUMENTS = "doc_id long, text string, place int, spans string"
 
@@ -126,11 +127,12 @@ def test_packed_words_round_trip(largest):
         assert (packed_words.unpack(*packed_words.pack(values), length) == values).all()
 
 
-ODD_TEXTS = [None, "", "  two  spaces and\ttabs \n\n next ", "it's <|endoftext|> text", "é ü　x", _prose(80, 900), "a", "a"]
+ODD_TEXTS = [None, "", "  two  spaces and\ttabs \n\n next ", "it's <|endoftext|> text", "<|endoftext|>",
+             "a<|endoftext|><|endoftext|> b  <|endoftext|>\n", "<|endoftext", "é ü　x", _prose(80, 900), "a", "a"]
 
 
 def _token_ids(text):
-    return text_encoder(vocabulary_path())._tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    return Tokenizer.from_file(vocabulary_path()).encode(text or "", add_special_tokens=False).ids + [0]
 
 
 def test_token_files_round_trip(spark, scratch):
