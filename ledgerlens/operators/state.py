@@ -58,13 +58,14 @@ def upsert_state(spark: SparkSession, path: str, batch: DataFrame, batch_id: str
         return read_state(spark, path, schema)
     current = _current(spark, path) or {"parts": parts, "folders": {}}
     part = F.pmod(F.xxhash64(key), F.lit(current["parts"]))
-    touched = [str(row[0]) for row in batch.select(part).distinct().collect()]
-    old = [current["folders"][p] for p in touched if p in current["folders"]]
+    touched = batch.select(part).distinct().collect() if current["folders"] else []
+    old = [folder for row in touched if (folder := current["folders"].get(str(row[0])))]
     merged = merge(_read_parts(spark, path, old, schema) if old else None, batch)
     attempt = uuid.uuid4().hex
     (merged.select(*schema.names, part.alias(PART_COLUMN)).hint("rebalance", PART_COLUMN)
      .write.partitionBy(PART_COLUMN).parquet(f"{path}/parts/{attempt}"))
-    current["folders"] |= {p: f"{attempt}/{PART_COLUMN}={p}" for p in touched}
+    written = [name for name in list_names(spark, f"{path}/parts/{attempt}") if name.startswith(f"{PART_COLUMN}=")]
+    current["folders"] |= {name.partition("=")[2]: f"{attempt}/{name}" for name in written}
     number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
     write_text(spark, f"{path}/versions/{number:010d}-{batch_id}", json.dumps(current))
     return read_state(spark, path, schema)
