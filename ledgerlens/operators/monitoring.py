@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timestamps import strict_timestamp
 from ..schemas import FEATURE_NAMES
+from .ordering import global_positions, grouped_medians
 
 
 def _week(timestamp: str):
@@ -41,14 +42,88 @@ def vendor_risk_timeline(predictions: DataFrame, orders: DataFrame) -> DataFrame
 
 def possible_duplicate_payments(orders: DataFrame) -> DataFrame:
     """Orders that bill the same amount for the same vendor (case and outer blanks apart) as
-    another order, numbered from the first.  An order exported again is no duplicate of itself."""
+    another order, numbered from the first.  An order exported again is no duplicate of itself.
+
+    Positions come from the order of all such bills, so an amount that very many orders bill is
+    numbered by many tasks."""
     bills = (orders.filter(F.col("vendor").isNotNull() & F.col("amount").isNotNull())
-             .groupBy(F.trim(F.lower("vendor")).alias("vendor"), "amount", "order_id")
+             .groupBy(_vendor_name().alias("vendor"), "amount", "order_id")
              .agg(F.min(strict_timestamp(F.col("created_at"))).alias("created_at")))
-    same = Window.partitionBy("vendor", "amount")
-    first = same.orderBy(F.asc_nulls_last("created_at"), "order_id")
-    return (bills.withColumn("orders", F.count(F.lit(1)).over(same)).filter("orders > 1")
-            .withColumn("position", F.row_number().over(first).cast("long")))
+    shared = bills.groupBy("vendor", "amount").agg(F.count(F.lit(1)).alias("orders")).filter("orders > 1")
+    placed = global_positions(bills.join(shared, ["vendor", "amount"]),
+                              ["vendor", "amount", F.asc_nulls_last("created_at"), "order_id"], "place")
+    first = placed.groupBy("vendor", "amount").agg(F.min("place").alias("first"))
+    return placed.join(first, ["vendor", "amount"]).select(
+        "vendor", "amount", "order_id", "created_at", "orders", (F.col("place") - F.col("first") + 1).alias("position"))
+
+
+def _vendor_name():
+    return F.trim(F.lower("vendor"))
+
+
+def inflated_invoices(orders: DataFrame, times: float = 4.0, min_bills: int = 5) -> DataFrame:
+    """Bills of at least ``times`` what their vendor usually charges in the same category: the
+    median of its bills there or, if these are fewer than ``min_bills``, of the whole category's.
+    An order exported again is one bill, a revised one is a bill at each of its amounts."""
+    bills = (orders.filter(F.col("category").isNotNull() & (F.col("amount") > 0) & (F.col("amount") < float("inf")))
+             .select("order_id", _vendor_name().alias("vendor"), "category", "amount").filter(F.col("vendor").isNotNull()).distinct())
+    own = grouped_medians(bills, ["vendor", "category"], "amount", "own_usual").filter(F.col("rows") >= min_bills).drop("rows")
+    general = grouped_medians(bills, ["category"], "amount", "general_usual").drop("rows")
+    return (bills.join(own, ["vendor", "category"], "left").join(general, "category")
+            .withColumn("usual_amount", F.coalesce("own_usual", "general_usual"))
+            .withColumn("ratio", F.col("amount") / F.col("usual_amount")).filter(F.col("ratio") >= times)
+            .select("order_id", "vendor", "category", "amount", "usual_amount", "ratio"))
+
+
+def split_purchases(orders: DataFrame, category_baselines: DataFrame, hours: int = 24) -> DataFrame:
+    """Orders that with others of the same vendor, category and approver in the ``hours`` up to
+    them exceed the category's normal range, though each lies within it.
+
+    An order enters the running total when it is created and leaves it ``hours`` later.  Totals
+    start anew with every period of that length and take over the orders of the one before, so a
+    vendor with very many orders is spread over as many tasks as there are periods."""
+    limits = category_baselines.select("category", "high_amount")
+    usable = (orders.select("order_id", _vendor_name().alias("vendor"), "category", "approver", "amount",
+                            strict_timestamp(F.col("created_at")).alias("created_at"))
+              .filter(F.col("vendor").isNotNull() & F.col("approver").isNotNull() & F.col("created_at").isNotNull() & (F.col("amount") > 0))
+              .join(limits, "category").filter(F.col("amount") <= F.col("high_amount")))
+    fields = ("created_at", "vendor", "category", "approver")
+    largest = F.min_by(F.struct("amount", "high_amount", *fields), F.struct(-F.col("amount"), *fields))
+    single = usable.groupBy("order_id").agg(largest.alias("row")).select("order_id", "row.*")
+
+    length = hours * 3600
+    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', created_at)")
+    # Whole numbers of a fixed size add up to the same total in any order.
+    cost, period = F.col("amount").cast("decimal(28,8)"), F.floor(second / length)
+
+    def event(at_period, at_second, sign, own):
+        return F.struct(at_period.alias("period"), at_second.alias("second"), (cost * sign).cast("decimal(28,8)").alias("change"),
+                        F.lit(sign).alias("step"), F.lit(own).alias("own"))
+
+    events = single.select("*", F.inline(F.array(event(period, second, 1, True), event(period + 1, second, 1, False),
+                                                 event(period + 1, second + length, -1, False))))
+    so_far = Window.partitionBy("vendor", "category", "approver", "period").orderBy("second").rangeBetween(Window.unboundedPreceding, 0)
+    return (events.withColumns({"orders": F.sum("step").over(so_far), "total": F.sum("change").over(so_far).cast("double")})
+            .filter(F.col("own") & (F.col("orders") >= 2) & (F.col("total") > F.col("high_amount")))
+            .select("order_id", "vendor", "category", "approver", "created_at", "amount", "orders",
+                    F.round("total", 2).alias("total"), "high_amount"))
+
+
+def review_turnaround(predictions: DataFrame, valid_verdicts: DataFrame) -> DataFrame:
+    """Per week and risk level of an order's first flag: orders flagged, those with a verdict
+    since, those still waiting, and the median hours until the first verdict."""
+    key = F.struct("timestamp", F.col("anomaly_score").isNull(), "anomaly_score", F.col("risk_level").isNull(), "risk_level")
+    flags = (predictions.filter(F.col("is_anomaly") == 1).groupBy("order_id")
+             .agg(F.min_by(F.struct(F.col("timestamp").alias("flagged_at"), "risk_level"), key).alias("flag")).select("order_id", "flag.*"))
+    answers = (valid_verdicts.select("order_id", F.col("timestamp").alias("answered_at")).join(flags, "order_id")
+               .filter(F.col("answered_at") >= F.col("flagged_at")).groupBy("order_id").agg(F.min("answered_at").alias("answered_at")))
+    hours = F.expr("timestampdiff(MICROSECOND, flagged_at, answered_at)") / 3.6e9
+    orders = flags.join(answers, "order_id", "left").select(_week("flagged_at").alias("week"), "risk_level", hours.alias("hours"))
+    counts = orders.groupBy("week", "risk_level").agg(F.count(F.lit(1)).alias("flagged_orders"), F.count("hours").alias("answered"))
+    medians = grouped_medians(orders, ["week", "risk_level"], "hours", "median_hours").select(
+        F.col("week").alias("__week"), F.col("risk_level").alias("__level"), "median_hours")
+    return counts.join(medians, (F.col("week") == F.col("__week")) & F.col("risk_level").eqNullSafe(F.col("__level")), "left").select(
+        "week", "risk_level", "flagged_orders", "answered", (F.col("flagged_orders") - F.col("answered")).alias("waiting"), "median_hours")
 
 
 def feature_drift_by_week(served: DataFrame, scaler: DataFrame) -> DataFrame:

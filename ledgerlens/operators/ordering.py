@@ -40,6 +40,26 @@ def running_totals(df: DataFrame, order_cols: list, columns: list[str]) -> DataF
         (F.sum(c).over(within) + F.col(f"__b_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns])
 
 
+def grouped_medians(df: DataFrame, keys: list[str], value: str, name: str = "median", count: str = "rows") -> DataFrame:
+    """Per group of ``keys`` the exact median of the non-null ``value`` and the number of rows.
+
+    Equal values are counted first and the counts summed up in order over all groups, so that a
+    group of any size is spread over many tasks."""
+    values = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    order = [F.asc_nulls_first(c) for c in (*keys, value)]
+    placed = running_totals(values.withColumn("__end", F.col("__n")), order, ["__end"]).withColumn("__start", F.col("__end") - F.col("__n"))
+    groups = placed.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.min("__start").alias("__first"), F.max("__end").alias("__last"))
+    same = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys]
+    rows = F.col("__last") - F.col("__first")
+
+    def at(rank):
+        place = F.col("__first") + F.floor(rank / 2)
+        return F.max(F.when((F.col("__start") <= place) & (place < F.col("__end")), F.col(value)))
+
+    return (placed.join(groups, same).groupBy(*keys)
+            .agg(((at(rows - 1) + at(rows)) / 2).alias(name), F.max(rows).alias(count)))
+
+
 def top_positions(df: DataFrame, order_cols: list, limit: int, name: str = "position") -> DataFrame:
     """The first ``limit`` rows by ``order_cols`` with ``name`` = 1..limit.  The limit is
     taken map-side first (top-k), so the numbering window sees at most ``limit`` rows."""

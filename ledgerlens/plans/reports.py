@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, explanations, features, monitoring, overview, predictions, quantiles, scaler
+from ..operators import (evaluation, explanations, features, feedback, monitoring, overview, predictions, quantiles,
+                         scaler)
 from ..schemas import PREDICTIONS
 from ..sources.reports import read_report, write_report
 from ..sources.tables import read_table, scan_log, table_path
@@ -218,3 +219,19 @@ def precision_recall_curve(spark: SparkSession, base: str) -> DataFrame:
     """Precision and recall of the orders' latest scores at every possible cut."""
     return evaluation.precision_recall_curve(predictions.latest_prediction_per_order(_preds(spark, base)),
                                              _orders(spark, base))
+
+
+def inflated_invoices(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that bill at least four times what their vendor usually charges in the category."""
+    return monitoring.inflated_invoices(_orders(spark, base))
+
+
+def split_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases split within a day into orders that are unremarkable one by one."""
+    return monitoring.split_purchases(_orders(spark, base), read_table(spark, base, "category_baselines"))
+
+
+def review_turnaround(spark: SparkSession, base: str) -> DataFrame:
+    """How many flagged orders reviewers have answered, and how fast, by week and risk level."""
+    valid, _ = feedback.validate_feedback(read_table(spark, base, "feedback_requests"))
+    return monitoring.review_turnaround(_preds(spark, base), valid)
