@@ -124,6 +124,26 @@ def training_features(orders: DataFrame, stats: FeatureStats | None = None, keep
     return df.select("order_id", *[feature_column(n) for n in FEATURE_NAMES], "is_anomaly", *keep)
 
 
+def vendor_counts(orders: DataFrame) -> DataFrame:
+    """Per exact vendor the number of its orders."""
+    return orders.filter(F.col("vendor").isNotNull()).groupBy("vendor").agg(F.count(F.lit(1)).alias("vendor_count"))
+
+
+def later_order_features(orders: DataFrame, stats: FeatureStats, counts: DataFrame) -> DataFrame:
+    """The nine features of orders that ``stats`` and the vendors' ``counts`` were not taken from.
+
+    Values that these do not know get what requests get: the default baseline, no earlier orders
+    and the code of unseen labels.
+    """
+    df = split_lookup_join(orders, counts, "vendor").withColumn("vendor_frequency", F.coalesce("vendor_count", F.lit(0)))
+    df = df.withColumn("vendor_is_rare", rare_flag(F.col("vendor_frequency")))
+    df = baseline_ratio(df, stats.category_means.select("category", F.col("mean_amount").alias("baseline")))
+    df = df.withColumn("approved_on_weekend", weekend_flag(_timestamp(df, "approved_at")))
+    df = encode_labels(df, "department", stats.vocabulary, "dept_encoded")
+    df = encode_labels(df, "category", stats.vocabulary, "cat_encoded")
+    return df.select("order_id", *[feature_column(n) for n in FEATURE_NAMES], "is_anomaly")
+
+
 def feature_column(name: str):
     types = {"vendor_frequency": "bigint", "vendor_is_rare": "int", "approval_lag_hours": "int",
              "approved_on_weekend": "int", "dept_encoded": "int", "cat_encoded": "int"}

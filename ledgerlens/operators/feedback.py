@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import FEEDBACK_LABELS
 from ..sources.logs import log_exists, read_feedback_log
+from .neighbours import nearest_points
 from .ordering import global_positions
 from .predictions import _micros
 
@@ -95,11 +96,33 @@ def feedback_outcomes_by_level(latest_predictions: DataFrame, latest_verdicts: D
                       F.try_divide(F.col("true_fraud").cast("double"), F.col("reviewed")).alias("confirmed_rate"))
 
 
-def unreviewed_flagged_orders(latest_predictions: DataFrame, valid_verdicts: DataFrame) -> DataFrame:
-    """Currently flagged orders without any valid verdict, numbered from the most anomalous."""
+def _awaiting_review(latest_predictions: DataFrame, valid_verdicts: DataFrame) -> DataFrame:
     flagged = latest_predictions.filter(F.col("is_anomaly") == 1).select(
         "order_id", "anomaly_score", "risk_level", "timestamp")
-    reviewed = valid_verdicts.select("order_id")
-    queue = flagged.join(reviewed, "order_id", "left_anti")
+    return flagged.join(valid_verdicts.select("order_id"), "order_id", "left_anti")
+
+
+def similar_reviewed_orders(latest_predictions: DataFrame, valid_verdicts: DataFrame, scaled: DataFrame,
+                            number: int = 5) -> DataFrame:
+    """For every flagged order without a verdict the ``number`` reviewed orders most like it, with
+    their current verdicts and notes.
+
+    ``scaled`` holds the standardised features of order rows; an order with several rows stands at
+    the first in ascending order, and one without complete features is left out.
+    """
+    points = scaled.filter(F.col("scaled").isNotNull()).groupBy("order_id").agg(F.min("scaled").alias("point"))
+    verdicts = latest_feedback_per_order(valid_verdicts).select(F.col("order_id").alias("similar_order_id"), "label", "reviewer_note")
+
+    def placed(orders):
+        return points.join(orders, "order_id", "left_semi").select(F.col("order_id").alias("id"), "point")
+
+    found = nearest_points(placed(_awaiting_review(latest_predictions, valid_verdicts)), placed(valid_verdicts), number)
+    return (found.withColumnsRenamed({"query_id": "order_id", "id": "similar_order_id"}).join(verdicts, "similar_order_id")
+            .select("order_id", "rank", "similar_order_id", "distance", "label", "reviewer_note"))
+
+
+def unreviewed_flagged_orders(latest_predictions: DataFrame, valid_verdicts: DataFrame) -> DataFrame:
+    """Currently flagged orders without any valid verdict, numbered from the most anomalous."""
+    queue = _awaiting_review(latest_predictions, valid_verdicts)
     ranked = global_positions(queue, [F.asc_nulls_last("anomaly_score"), F.asc("order_id")])
     return ranked.select("position", "order_id", "anomaly_score", "risk_level", "timestamp")

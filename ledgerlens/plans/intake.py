@@ -81,10 +81,8 @@ def request_features_fitted(spark: SparkSession, base: str) -> DataFrame:
     orders, valid = _serving_inputs(spark, base)
     stats = features.fit_feature_stats(orders)
     baselines = stats.category_means.select("category", F.col("mean_amount").alias("baseline"))
-    counts = (orders.filter(F.col("vendor").isNotNull()).groupBy("vendor")
-              .agg(F.count(F.lit(1)).alias("vendor_count")))
     return features.request_features(valid, stats.vocabulary, read_table(spark, base, "department_risk"),
-                                     baselines, vendor_counts=counts)
+                                     baselines, vendor_counts=features.vendor_counts(orders))
 
 
 # ---------------------------------------------------------------- prediction log
@@ -158,3 +156,12 @@ def unreviewed_flagged_orders(spark: SparkSession, base: str) -> DataFrame:
     latest = predictions.latest_prediction_per_order(read_table(spark, base, "predictions"))
     valid, _ = feedback.validate_feedback(read_table(spark, base, "feedback_requests"))
     return feedback.unreviewed_flagged_orders(latest, valid)
+
+
+def similar_reviewed_orders(spark: SparkSession, base: str) -> DataFrame:
+    """For every order in the review queue the five most similar reviewed ones, with verdict and note."""
+    latest = predictions.latest_prediction_per_order(read_table(spark, base, "predictions"))
+    valid, _ = feedback.validate_feedback(read_table(spark, base, "feedback_requests"))
+    feats = features.training_features(read_table(spark, base, "purchase_orders")).checkpoint(eager=True)
+    means, scales = scaler.scaler_params(scaler.fit_scaler(feats))
+    return feedback.similar_reviewed_orders(latest, valid, scaler.standardize(feats, means, scales))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (evaluation, explanations, features, feedback, monitoring, overview, predictions, quantiles,
-                         scaler)
+                         scaler, vendor_names)
 from ..schemas import PREDICTIONS
 from ..sources.reports import read_report, write_report
 from ..sources.tables import read_table, scan_log, table_path
@@ -235,3 +235,8 @@ def review_turnaround(spark: SparkSession, base: str) -> DataFrame:
     """How many flagged orders reviewers have answered, and how fast, by week and risk level."""
     valid, _ = feedback.validate_feedback(read_table(spark, base, "feedback_requests"))
     return monitoring.review_turnaround(_preds(spark, base), valid)
+
+
+def lookalike_vendors(spark: SparkSession, base: str) -> DataFrame:
+    """Rare vendors whose names are one or two characters away from an established vendor's."""
+    return vendor_names.lookalike_vendors(_orders(spark, base))
