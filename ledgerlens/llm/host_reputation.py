@@ -1,10 +1,11 @@
 """URL filtering by explicit rules and by the reputation of hosts.
 
 A host's share of bad pages is estimated from labelled pages.  Few labels say little, so each
-host's counts are added to a beta prior centred on its registered domain, whose own counts are
-added to one centred on its suffix, and that to the share of all pages.  Hosts without labels are
-judged by their prior alone.  A host is blocked only where even the lower bound of its estimate is
-too high.
+host's counts are added to a beta prior centred on the other hosts of its registered domain, which
+are added to one centred on the other domains of its suffix, and these to the share of all pages.
+How many pages a prior weighs follows from the labels: many where the members of a group are much
+alike, few where they differ.  Hosts without labels are judged by their prior alone.  A host is
+blocked only where even the lower bound of its estimate is too high.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from .frames import cut
 
-PRIOR_PAGES = 10.0
+# Pages that a prior weighs: the range, and what is taken where no group has two labelled members.
+LEAST_PRIOR_PAGES, PRIOR_PAGES, MOST_PRIOR_PAGES = 1.0, 10.0, 1000.0
 BOUND_DEVIATIONS = 1.645
 MOST_BAD = 0.5
 # Registered domain and suffix of a host: sites register below co.uk or com.au as they do below com.
@@ -46,9 +48,30 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fits
 
 
-def _shrunk(groups: DataFrame, key: str, above: Column) -> DataFrame:
-    """Counts of ``groups`` joined with a prior of PRIOR_PAGES pages centred on ``above``."""
-    return groups.withColumn(key, (F.col("bad") + PRIOR_PAGES * above) / (F.col("pages") + PRIOR_PAGES))
+def prior_pages(members: DataFrame, *group: str) -> float:
+    """How many pages the prior of ``members`` (``bad``, ``pages``) within each ``group`` weighs.
+
+    In a beta-binomial model that is the variance within members over the variance between them,
+    both taken from sums of squares over all groups.
+    """
+    own = F.col("bad") * F.col("bad") / F.col("pages")
+    groups = members.where("pages > 0").groupBy(*group).agg(
+        F.count(F.lit(1)).alias("members"), F.sum("pages").alias("pages"), F.sum("bad").alias("bad"), F.sum(own).alias("own"),
+        (F.sum("pages") - F.sum(F.col("pages") * F.col("pages")) / F.sum("pages")).alias("spread"))
+    total = groups.agg(F.sum(F.col("members") - 1).alias("between"), F.sum(F.col("pages") - F.col("members")).alias("within"),
+                       F.sum(F.col("own") - own).alias("between_squares"), F.sum(F.col("bad") - F.col("own")).alias("within_squares"),
+                       F.sum("spread").alias("spread")).first()
+    if not total["between"] or not total["within"]:
+        return PRIOR_PAGES
+    within = total["within_squares"] / total["within"]
+    excess = total["between_squares"] / total["between"] - within
+    if excess <= 0:
+        return MOST_PRIOR_PAGES
+    return min(max(total["spread"] / total["between"] * within / excess, LEAST_PRIOR_PAGES), MOST_PRIOR_PAGES)
+
+
+def _shrunk(bad: Column, pages: Column, weight: float, prior: Column) -> Column:
+    return (bad + weight * prior) / (pages + weight)
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
@@ -60,15 +83,24 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
                 .withColumn("domain", F.when(domain != "", domain).otherwise(name))
                 .withColumn("suffix", F.regexp_extract(name, _SITE, 2)))
 
-    def level(*keys: str) -> DataFrame:
-        return hosts.groupBy(*keys).agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
-
-    everything = level().select(F.coalesce(F.col("bad") / F.col("pages"), F.lit(0.0)).alias("overall"))
-    suffixes = _shrunk(level("suffix").join(F.broadcast(everything)), "suffix_share", F.col("overall"))
-    domains = _shrunk(level("domain", "suffix").join(suffixes.select("suffix", "suffix_share"), "suffix"),
-                      "domain_share", F.col("suffix_share"))
-    known = _shrunk(hosts.join(domains.select("domain", "domain_share"), "domain"), "bad_share", F.col("domain_share"))
-    spread = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("pages") + PRIOR_PAGES + 1))
+    def level(members: DataFrame, name: str, *keys: str) -> DataFrame:
+        return members.groupBy(*keys).agg(F.sum("bad").alias(f"{name}_bad"), F.sum("pages").alias(f"{name}_pages"))
+
+    def counts(groups: DataFrame, name: str) -> DataFrame:
+        return groups.withColumnsRenamed({f"{name}_bad": "bad", f"{name}_pages": "pages"})
+
+    domains = level(hosts, "domain", "domain", "suffix")
+    suffixes = level(counts(domains, "domain"), "suffix", "suffix")
+    everything = level(counts(suffixes, "suffix"), "all")
+    of_host, of_domain, of_suffix = (prior_pages(hosts, "domain", "suffix"), prior_pages(counts(domains, "domain"), "suffix"),
+                                     prior_pages(counts(suffixes, "suffix")))
+    # Each prior is taken from the other members, so that no label counts twice.
+    overall = F.coalesce(F.try_divide("all_bad", "all_pages"), F.lit(0.0))
+    suffix_share = _shrunk(F.col("suffix_bad") - F.col("domain_bad"), F.col("suffix_pages") - F.col("domain_pages"), of_suffix, overall)
+    domain_share = _shrunk(F.col("domain_bad") - F.col("bad"), F.col("domain_pages") - F.col("pages"), of_domain, suffix_share)
+    known = (hosts.join(domains, ["domain", "suffix"]).join(suffixes, "suffix").join(F.broadcast(everything))
+             .withColumn("bad_share", _shrunk(F.col("bad"), F.col("pages"), of_host, domain_share)))
+    spread = F.sqrt(F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("pages") + of_host + 1))
     return known.select("host", "bad_share",
                         F.greatest(F.lit(0.0), F.col("bad_share") - BOUND_DEVIATIONS * spread).alias("bad_share_least"))
 
@@ -77,7 +109,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], mos
     """Per page ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share``.
 
     ``outcomes`` holds ``url`` and ``bad`` (0, 1 or null) of labelled pages.  A rule's verdict
-    goes before the host's.
+    goes before the host's.  Null urls and those without ``://`` have the empty host, which is
+    judged like any other; repeated rows are each returned, and an empty table gives an empty one.
     """
     unlabelled = pages.select("url", F.lit(None).cast("int").alias("bad"))
     known = host_reputation(outcomes.select("url", F.col("bad").cast("int").alias("bad")).unionByName(unlabelled)

@@ -226,6 +226,40 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     assert all(0 < r["bad_share"] < 1 for r in rows)
 
 
+def test_host_reputation_equals_a_plain_loop(spark):
+    source, rows = random.Random(5), []
+    for host, bad, pages in [(f"{h}.{d}.{s}", source.betavariate(1 + d % 3, 2), source.choice((0, 1, 4, 30)))
+                             for s in ("org", "net", "com") for d in range(6) for h in "abc"]:
+        rows += [(host, int(source.random() < bad)) for _ in range(pages)] + [(host, None)]
+    own = {host: (sum(b or 0 for h, b in rows if h == host), sum(b is not None for h, b in rows if h == host)) for host, _ in rows}
+
+    def total(end):
+        return tuple(map(sum, zip(*(n for host, n in own.items() if host.endswith(end)))))
+
+    def weight(members, group):
+        members = [(total(m), group(m)) for m in members if total(m)[1]]
+        groups = {g: [m for m, of in members if of == g] for _, g in members}
+        between = sum(len(g) - 1 for g in groups.values())
+        pages, share = sum(n for (_, n), _ in members), {g: sum(b for b, _ in m) / sum(n for _, n in m) for g, m in groups.items()}
+        within = sum(b * (1 - b / n) for (b, n), _ in members) / (pages - len(members))
+        excess = sum(n * (b / n - share[g]) ** 2 for (b, n), g in members) / between - within
+        size = (pages - sum(sum(n * n for _, n in m) / sum(n for _, n in m) for m in groups.values())) / between
+        return min(max(size * within / excess, 1), 1000) if excess > 0 else 1000
+
+    def above(name):
+        return name.partition(".")[2]
+
+    hosts = list(own)
+    domains = sorted({above(h) for h in hosts})
+    levels = [weight(hosts, above), weight(["." + d for d in domains], lambda d: above(d[1:])), weight([".org", ".net", ".com"], len)]
+    for row in host_reputation.host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect():
+        host, domain = own[row["host"]], total("." + above(row["host"]))
+        suffix, share = total("." + row["host"].rpartition(".")[2]), total("")[0] / total("")[1]
+        for (bad, pages), less, pages_above in ((suffix, domain, levels[2]), (domain, host, levels[1]), (host, (0, 0), levels[0])):
+            share = (bad - less[0] + pages_above * share) / (pages - less[1] + pages_above)
+        assert row["bad_share"] == pytest.approx(share)
+
+
 def test_classifiers_on_held_out_documents(spark):
     texts = [_prose(seed, 60) + (" $$$ ###" * 20 if seed % 2 else "") + (" zzvileness." if seed % 3 == 0 else "")
              for seed in range(400)] + [None, ""]
