@@ -189,6 +189,20 @@ def test_vector_links_equal_brute_force(spark):
     assert [found[i]["component_id"] for i in range(157)] == _smallest_reachable(157, links)
 
 
+def test_pairs_near_the_threshold_are_settled_exactly(spark):
+    """Whole-number vectors with cosines of exactly 0.8 and a little beside it; rows that repeat."""
+    near = [[4.0, 3.0, 0.0, k / 1000] for k in range(-30, 31)] + [[1.0, 0.0, 0.0, 0.0], [5.0, 0.0, 0.0, 0.0]]
+    rows = [*enumerate(near), *enumerate(near), (0, None), (None, near[0]), (70, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in vector_links.near_duplicate_vectors(table, cosine=0.8, tile_vectors=30).collect()}
+    assert len(found) == len(near) + 2
+    # Only the vector without a fourth component is as near as that to the first axis.
+    assert [found[i]["n_links"] for i in range(63)] == [60 + 2 * (i == 30) for i in range(61)] + [2, 2]
+    assert {found[i]["component_id"] for i in range(63)} == {0}
+    assert (found[None]["n_links"], found[70]["n_links"], found[70]["component_id"]) == (0, 0, 70)
+    assert vector_links.near_duplicate_vectors(table.limit(0)).collect() == []
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     article = ('<html><head><title>t</title></head><body><nav>Menu</nav><div class="ad">Buy</div><article><h1>Head</h1>'
                "<p>A &amp; <b>b</b>c<br>d<p>e<div class='comments'>no</div></article><footer>f</footer>")
