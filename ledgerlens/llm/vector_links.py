@@ -21,7 +21,7 @@ from .frames import cut
 
 COSINE = 0.9
 TILE_VECTORS = 8192
-_BLOCK = 1024
+_BLOCK = 512
 _EXACT_FLOAT = 1 << 24
 _SLACK = 2e-6
 _LINKS = "vec_id long, links long, nearest long"
