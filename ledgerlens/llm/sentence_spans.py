@@ -137,10 +137,11 @@ def repeated_sentences(documents: DataFrame) -> DataFrame:
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``documents``, all columns kept, with repeated sentences cut out of ``text``, and
-    ``removed_sentences``, their number.
+    ``removed_sentences``, their number, unless a column of that name is there already.
 
     Documents without repeats keep their text to the letter.  A copy of an earlier document is
-    left empty; null and empty texts stay as they are.  Case and spacing do not count.
+    left empty; null and empty texts stay as they are.  Case and spacing do not count.  Exact
+    repeats of a row are one document and stay alike.  An empty table gives no rows.
     """
     def cut_out(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, spans in batches:
@@ -159,5 +160,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     repeats = repeated_sentences(documents).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
     cleaned = (documents.join(repeats, F.col("doc_id") == F.col("__id"), "left")
                .withColumn("__cleaned", clean("text", "__spans")))
-    return cleaned.select(*[F.col("__cleaned.text").alias("text") if c == "text" else F.col(c)
-                            for c in documents.columns], F.col("__cleaned.removed").alias("removed_sentences"))
+    kept = [F.col("__cleaned.text").alias("text") if c == "text" else F.col(c) for c in documents.columns]
+    if "removed_sentences" not in map(str.lower, documents.columns):
+        kept.append(F.col("__cleaned.removed").alias("removed_sentences"))
+    return cleaned.select(*kept)

@@ -105,6 +105,31 @@ def test_repeated_passages_stay_where_they_stand_first(spark):
     assert sentence_spans.without_repeats(_documents(spark, [])).count() == 0
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    """Every run of at least two sentences and 15 words that stood earlier is looked up whole."""
+    source = random.Random(5)
+    pool = [" ".join(_words(seed, 3 + seed % 9)) + "." for seed in range(200, 230)]
+    texts = [" ".join(source.choices(pool, k=source.randint(1, 12))) for _ in range(60)]
+    seen, want = set(), []
+    for text in texts:
+        parts = sentence_spans.sentences(text)
+        gone = set()
+        for start in range(len(parts)):
+            for end in range(start + 2, len(parts) + 1):
+                run = tuple(" ".join(parts[start:end]).split())
+                if len(run) >= 15 and (run, end - start) in seen:
+                    gone |= set(range(start, end))
+                seen.add((run, end - start))
+        want.append("".join(part for i, part in enumerate(parts) if i not in gone))
+    documents = _documents(spark, texts).withColumn("removed_sentences", F.lit("own"))
+    repeated = documents.union(documents.where("doc_id < 5"))
+    found = sentence_spans.without_repeats(repeated)
+    assert found.columns == documents.columns
+    rows = found.collect()
+    assert len(rows) == 65 and all(r["text"] == want[r["doc_id"]] and r["removed_sentences"] == "own" for r in rows)
+    assert 10 < sum(a != b for a, b in zip(want, texts)) < 60
+
+
 def test_repeated_passages_without_sentence_ends(spark):
     passage = _words(74, 60)
     texts = [" ".join(_words(75 + before, before) + passage + _words(95, 30)) for before in (7, 20, 33)]
@@ -274,6 +299,21 @@ def test_host_reputation_equals_a_plain_loop(spark):
         assert row["bad_share"] == pytest.approx(share)
 
 
+def test_tree_scores_equal_a_walk_down_each_tree():
+    source = np.random.default_rng(8)
+    rows = source.normal(size=(300, 6))
+    model = quality_trees.fit_trees(rows, (rows[:, 1] * rows[:, 2] > 0).astype(float))
+    for row, score in zip(rows, model.scores(rows)):
+        total = model.start
+        for feature, threshold, leaf in zip(model.feature, model.threshold, model.leaf):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > threshold[node] else 1)
+            total += leaf[node - len(feature)]
+        assert score == pytest.approx(1 / (1 + np.exp(-total)))
+    assert np.mean((model.scores(rows) > 0.5) == (rows[:, 1] * rows[:, 2] > 0)) > 0.95
+
+
 def test_classifiers_on_held_out_documents(spark):
     texts = [_prose(seed, 60) + (" $$$ ###" * 20 if seed % 2 else "") + (" zzvileness." if seed % 3 == 0 else "")
              for seed in range(400)] + [None, ""]
