@@ -29,6 +29,25 @@ def test_split_lookup_join_keeps_every_row(spark):
     assert dict(out.groupBy("v").count().collect()) == {1: 50, 2: 1, None: 2}
 
 
+def test_rows_of_hot_and_null_keys_are_spread_over_the_tasks_of_the_join(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        vendor = F.when(F.col("id") % 4 == 0, F.lit(None)).when(F.col("id") % 100 == 1, F.col("id").cast("string")).otherwise("a")
+        counted = attach_key_counts(spark.range(8000).select(vendor.alias("vendor")), "vendor", "n", hot_keys=1)
+        tasks = [len(rows) for rows in counted.rdd.glom().collect()]
+        assert sum(tasks) == 8000
+        assert max(tasks) < 2000
+        assert {(r.vendor, r.n) for r in counted.filter("vendor is null or vendor in ('a', '1')").distinct().collect()} == {
+            (None, None), ("a", 5920), ("1", 1)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_lookups_of_any_size_join_alike(spark):
     left = spark.createDataFrame([(i, None if i % 7 == 0 else f"k{i % 5}") for i in range(60)], "id long, k string")
     right = spark.createDataFrame([(f"k{i}", i) for i in range(1, 9)], "k string, v int")
