@@ -48,6 +48,24 @@ def test_rows_of_hot_and_null_keys_are_spread_over_the_tasks_of_the_join(spark):
             spark.conf.set(name, value)
 
 
+def test_orders_stay_where_they_are_when_vendors_are_few(spark, capsys):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        vendor = F.when(F.col("id") % 10 > 0, F.concat(F.lit("v"), F.col("id") % 3))
+        orders = spark.range(3000).select("id", vendor.alias("vendor"))
+        few = vendor_frequency(orders)
+        capsys.readouterr()
+        few.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        many = attach_key_counts(orders, "vendor", "vendor_frequency", max_rows=2)
+        assert sorted(map(tuple, few.select(many.columns).collect())) == sorted(map(tuple, many.collect()))
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_lookups_of_any_size_join_alike(spark):
     left = spark.createDataFrame([(i, None if i % 7 == 0 else f"k{i % 5}") for i in range(60)], "id long, k string")
     right = spark.createDataFrame([(f"k{i}", i) for i in range(1, 9)], "k string, v int")
