@@ -24,6 +24,20 @@ def test_strict_timestamps(spark):
     assert got[1:] == [None] * (len(texts) - 1)
 
 
+def test_strict_timestamps_at_the_limits(spark):
+    texts = ["0001-01-01 00:00:00", "9999-12-31 23:59:59", "2024-02-29 00:00:00", "2025-04-31 10:00:00", "2025-02-29 00:00:00",
+             "2025-01-05 24:00:00", "2025-01-05 10:60:00", "2025-01-05 10:00:60", "2025-01-05 10:00:00\n", "2025-01-05 10:00:00Z",
+             "2025-00-05 10:00:00", "2025-01-00 10:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select(strict_timestamp(F.col("s")).alias("t"))
+    assert [r["t"] is not None for r in df.collect()] == [True] * 3 + [False] * 9
+
+
+def test_timestamps_are_not_parsed_by_a_pattern(spark, capsys):
+    # Features, months and filters read the times of every order several times.
+    spark.range(1).select(strict_timestamp(F.col("id").cast("string"))).explain()
+    assert "gettimestamp" not in capsys.readouterr().out
+
+
 def test_weekday_monday_zero(spark):
     days = ["2024-01-05 00:00:00", "2024-01-06 00:00:00", "2024-01-07 00:00:00", "2024-01-08 00:00:00"]
     df = spark.createDataFrame([(d,) for d in days], "s string").select(strict_timestamp(F.col("s")).alias("t"))
