@@ -7,6 +7,7 @@ import numpy as np
 from ledgerlens.operators import neighbours
 from ledgerlens.operators.feedback import similar_reviewed_orders
 from ledgerlens.operators.vendor_names import lookalike_vendors
+from ledgerlens.plans import backtest
 from ledgerlens.plans.backtest import backtest_months
 from ledgerlens.schemas import PREDICTIONS, RAW_ORDERS
 
@@ -93,3 +94,18 @@ def test_backtest_knows_only_earlier_orders(spark):
     march, may = after[dt.date(2025, 3, 1)], after[dt.date(2025, 5, 1)]
     assert (march["train_orders"], march["test_orders"], may["train_orders"], may["test_orders"]) == (160, 80, 240, 30)
     assert (may["labelled_anomalies"], may["tp"], may["precision"], may["recall"], may["f1"]) == (30, 30, 1.0, 1.0, 1.0)
+
+
+def test_backtest_opens_only_the_months_it_needs(spark, monkeypatch, capsys):
+    def judge(earlier, tested, settings):
+        earlier.explain()
+        tested.explain()
+        return earlier.count(), tested.count(), 0, 0
+
+    monkeypatch.setattr(backtest, "_judge", judge)
+    order = {"vendor": "V", "department": "IT", "category": "Travel", "amount": 1.0, "approved_at": "2025-06-04 10:00:00",
+             "approval_lag_hours": 1, "department_risk_score": 0.3, "is_anomaly": 0, "anomaly_reason": "none"}
+    rows = [{"order_id": f"PO-{m}", "created_at": f"2025-0{m}-01 10:00:00", **order} for m in (1, 2, 3)]
+    months = backtest_months(spark.createDataFrame(rows, RAW_ORDERS)).orderBy("month").collect()
+    assert capsys.readouterr().out.count("PartitionFilters: [isnotnull(month") == 4
+    assert [(r.train_orders, r.test_orders, r.labelled_anomalies) for r in months] == [(1, 1, 1), (2, 2, 1)]
