@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import requests
 from ..schemas import ORDER_REQUESTS
-from ..session import checkpoint_root, spread_small_input
+from ..session import checkpoint_root, spread_evenly
 from ..sources import logs
 from . import file_stream, run_until_caught_up, stream_identity
 
@@ -40,7 +40,7 @@ def _writer(spark: SparkSession, model, source: str, department_risk: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         current = registered_model(spark, model) if isinstance(model, str) else model
-        batch = spread_small_input(batch).persist()
+        batch = spread_evenly(batch).persist()
         scored = score_requests(spark, current, requests.valid_requests(batch), department_risk, category_baselines)
         scored = scored.withColumn("timestamp", F.col("received_at")).persist()
         name = f"{identity}-{batch_id}"

@@ -1,6 +1,9 @@
 """Typing of scoring requests on bodies made up for the test, including broken ones."""
 
+from pyspark.sql import functions as F
+
 from ledgerlens.operators.requests import parse_order_requests, request_rejects_by_reason
+from ledgerlens.session import spread_evenly
 
 GOOD = ('{"order_id": "PO-1", "vendor": "V", "department": "IT", "category": "Software", "amount": 5000, '
         '"approval_lag_hours": 24, "approved_on_weekend": 0}')
@@ -68,3 +71,11 @@ def test_whole_objects_extra_fields_and_line_ends(spark):
     rows = [(i, dt.datetime(2026, 1, 1), "api", body) for i, body in enumerate(bodies)]
     parsed = parse_order_requests(spark.createDataFrame(rows, ORDER_REQUESTS)).orderBy("request_id").collect()
     assert [r["reject_reason"] for r in parsed] == list(bodies.values())
+
+
+def test_rows_of_uneven_partitions_are_spread_evenly(spark):
+    uneven = spark.range(0, 20_000, 1, 1).union(spark.range(20_000, 20_010, 1, 5))
+    spread = spread_evenly(uneven).withColumn("partition", F.spark_partition_id())
+    sizes = [r["count"] for r in spread.groupBy("partition").count().collect()]
+    assert sum(sizes) == 20_010 and spread.distinct().count() == 20_010
+    assert max(sizes) < 20_010 / 8
